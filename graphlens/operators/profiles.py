@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from graphlens.model import PROFILE_CODES, PROFILE_INCOMING, PROFILE_OUTGOING
 from graphlens.operators.edges import orient_edges
 
-EMPTY = F.array().cast("array<string>")
+def empty_array() -> Column:
+    """A typed empty string array."""
+    return F.array().cast("array<string>")
 
 
 class Profiles(NamedTuple):
@@ -50,7 +52,7 @@ def neighbor_sets(entries: DataFrame, codes: Sequence[str] = PROFILE_CODES, key:
 def attach_sets(diseases: DataFrame, sets: DataFrame, codes: Sequence[str] = PROFILE_CODES) -> DataFrame:
     """Every disease keeps its row; a disease without edges gets empty arrays."""
     joined = diseases.join(sets.withColumnRenamed("disease", "id"), "id", "left")
-    return joined.select("id", "name", *[F.coalesce(F.col(c), EMPTY).alias(c) for c in codes])
+    return joined.select("id", "name", *[F.coalesce(F.col(c), empty_array()).alias(c) for c in codes])
 
 
 def build_profiles(diseases: DataFrame, edges: DataFrame, names: DataFrame) -> Profiles:
@@ -69,7 +71,7 @@ def merge_entries(profiles: DataFrame, entries: DataFrame, codes: Sequence[str]
     added = neighbor_sets(entries.join(profiles.select(F.col("id").alias("disease")), "disease", "left_semi"), codes)
     joined = profiles.join(added.select(F.col("disease").alias("id"), *[F.col(c).alias(f"_{c}") for c in codes]), "id", "left")
     merged = [
-        F.array_sort(F.array_union(F.col(c), F.coalesce(F.col(f"_{c}"), EMPTY))).alias(c) for c in codes
+        F.array_sort(F.array_union(F.col(c), F.coalesce(F.col(f"_{c}"), empty_array()))).alias(c) for c in codes
     ]
     return joined.select("id", "name", *merged)
 

@@ -53,3 +53,45 @@ def write_nodes_by_kind(spark: SparkSession, data_dir: str, out_dir: str | None
     current = latest_nodes(read_nodes(spark, data_dir, with_position=True))
     named = current.select("id", F.coalesce(F.col("name"), F.lit("")).alias("name"), "kind")
     return store_by_kind(named, out_dir)
+
+
+# Reference statements of the same results, as plain SQL over the tables.
+_BODY = r"""
+body AS (
+  SELECT file, line_no, line, regexp_replace(line, '\r$', '') AS text FROM kg_lines
+  WHERE line_no <> 1 AND regexp_replace(line, '\r$', '') <> '')"""
+
+SCANNED_EDGES_SQL = f"""
+WITH {_BODY},
+f AS (SELECT file, line_no, string_split(text, chr(9)) AS f FROM body WHERE file LIKE 'edges-%.tsv')
+SELECT file, line_no, f[1] AS source, f[2] AS metaedge, f[3] AS target FROM f WHERE len(f) >= 3"""
+
+SCANNED_NODES_SQL = f"""
+WITH {_BODY},
+f AS (SELECT file, line_no, string_split(text, chr(9)) AS f FROM body WHERE file LIKE 'nodes-%.tsv')
+SELECT file, line_no, f[1] AS id, f[2] AS name, f[3] AS kind FROM f WHERE len(f) >= 3"""
+
+_TOKENS = r"regexp_extract_all(text, '[^\s\v\x1c-\x1f\x85\pZ]+')"
+
+SCANNED_EDGES_WHITESPACE_SQL = f"""
+WITH {_BODY},
+f AS (SELECT file, line_no, {_TOKENS} AS f FROM body WHERE file LIKE 'edges-%.tsv')
+SELECT file, line_no, f[1] AS source, f[2] AS metaedge, f[3] AS target FROM f WHERE len(f) >= 3"""
+
+SCANNED_NODES_WHITESPACE_SQL = f"""
+WITH {_BODY},
+f AS (SELECT file, line_no, {_TOKENS} AS f FROM body WHERE file LIKE 'nodes-%.tsv')
+SELECT file, line_no, f[1] AS id, array_to_string(f[2:len(f) - 1], ' ') AS name, f[len(f)] AS kind
+FROM f WHERE len(f) >= 1"""
+
+MALFORMED_LINES_SQL = f"""
+WITH {_BODY},
+n AS (SELECT file, line_no, line, len(string_split(text, chr(9))) AS n FROM body
+      WHERE file LIKE 'nodes-%.tsv' OR file LIKE 'edges-%.tsv')
+SELECT file, line_no, line, CASE WHEN n < 3 THEN 'too_few_fields' ELSE 'extra_fields' END AS reason
+FROM n WHERE n <> 3"""
+
+NODES_BY_KIND_SQL = """
+WITH node_rows AS (SELECT id, name, kind, row_number() OVER () AS pos FROM kg_nodes)
+SELECT id, coalesce(name, '') AS name, kind FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY pos DESC) AS rn FROM node_rows) WHERE rn = 1"""

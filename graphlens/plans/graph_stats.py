@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from graphlens.functions.codes import code_letter_kind
 from graphlens.model import CHECKED_CODES, GENE_LINK_CODES, PROFILE_CODES
 from graphlens.operators import degrees, edges as edge_ops, nodes as node_ops
+from graphlens.plans import sql_parts as sql
 from graphlens.sources.tables import read_edges, read_nodes
 
 
@@ -152,3 +153,111 @@ def disease_neighbours_all_types(spark: SparkSession, data_dir: str) -> DataFram
         .agg(F.count(F.lit(1)).alias("neighbour_ids"), F.array_sort(F.collect_set("name")).alias("neighbours"))
     )
 
+
+
+# Reference statements of the same results, as plain SQL over the tables (see sql_parts).
+FILTER_EDGES_BY_TYPE_SQL = f"SELECT source, metaedge, target FROM kg_edges WHERE metaedge IN {sql.PROFILE_ALL}"
+
+DISTINCT_COMPOUND_GENE_PAIRS_SQL = f"""
+SELECT DISTINCT source AS compound, target AS gene FROM kg_edges
+WHERE metaedge IN {sql.GENE_CODES} AND target IS NOT NULL"""
+
+_DEGREES = """
+t AS (SELECT DISTINCT source, metaedge, target FROM kg_edges WHERE target IS NOT NULL),
+degrees AS (
+  SELECT source AS node, metaedge, 'out' AS direction, count(*) AS degree FROM t GROUP BY source, metaedge
+  UNION ALL
+  SELECT target AS node, metaedge, 'in' AS direction, count(*) AS degree FROM t GROUP BY target, metaedge)"""
+
+NODE_DEGREES_SQL = f"WITH {_DEGREES} SELECT node, metaedge, direction, degree FROM degrees"
+
+DEGREE_HISTOGRAM_SQL = f"""
+WITH {_DEGREES}
+SELECT metaedge, direction, degree, count(*) AS nodes FROM degrees GROUP BY metaedge, direction, degree"""
+
+COMPOUND_GENE_HISTOGRAM_SQL = f"""
+WITH g AS (
+  SELECT source, count(DISTINCT target) AS genes FROM kg_edges
+  WHERE metaedge IN {sql.GENE_CODES} AND target IS NOT NULL GROUP BY source)
+SELECT genes, count(*) AS compounds FROM g GROUP BY genes"""
+
+ORIENTED_DISEASE_EDGES_SQL = f"""
+SELECT DISTINCT CASE WHEN metaedge IN {sql.PROFILE_IN} THEN target ELSE source END AS disease, metaedge,
+       CASE WHEN metaedge IN {sql.PROFILE_IN} THEN source ELSE target END AS neighbour
+FROM kg_edges WHERE metaedge IN {sql.PROFILE_ALL} AND target IS NOT NULL"""
+
+DECODED_RELATIONS_SQL = """
+SELECT source, metaedge, target,
+       CASE substr(metaedge, 2, 1) WHEN 'u' THEN 'upregulates' WHEN 'd' THEN 'downregulates'
+            WHEN 't' THEN 'treats' WHEN 'l' THEN 'localizes' END AS relation
+FROM kg_edges"""
+
+NODE_KIND_COUNTS_SQL = "SELECT kind, count(*) AS rows, count(DISTINCT id) AS ids FROM kg_nodes GROUP BY kind"
+
+METAGRAPH_COUNTS_SQL = f"""
+WITH {sql.NODE_ROWS},
+t AS (SELECT DISTINCT source, metaedge, target FROM kg_edges WHERE target IS NOT NULL)
+SELECT t.metaedge, s.kind AS source_kind, g.kind AS target_kind, count(*) AS edges
+FROM t LEFT JOIN latest s ON s.id = t.source LEFT JOIN latest g ON g.id = t.target
+GROUP BY t.metaedge, s.kind, g.kind"""
+
+COMPOUND_REGULATION_CONFLICTS_SQL = """
+SELECT source AS compound, target AS gene, count(*) FILTER (WHERE metaedge = 'CuG') AS up_rows,
+       count(*) FILTER (WHERE metaedge = 'CdG') AS down_rows
+FROM kg_edges WHERE metaedge IN ('CuG', 'CdG') AND target IS NOT NULL
+GROUP BY source, target
+HAVING count(*) FILTER (WHERE metaedge = 'CuG') > 0 AND count(*) FILTER (WHERE metaedge = 'CdG') > 0"""
+
+NAMESAKE_COMPOUNDS_SQL = f"""
+WITH {sql.NODE_ROWS}
+SELECT coalesce(name, '') AS name, count(*) AS compounds, list_sort(list(id)) AS ids
+FROM latest WHERE kind = 'Compound' GROUP BY coalesce(name, '') HAVING count(*) >= 2"""
+
+DISEASE_NEIGHBOURS_SQL = f"""
+WITH {sql.NODE_ROWS},
+hops AS (
+  SELECT source AS disease_id, metaedge, 'out' AS direction, target AS neighbour FROM kg_edges WHERE target IS NOT NULL
+  UNION
+  SELECT target, metaedge, 'in', source FROM kg_edges WHERE target IS NOT NULL)
+SELECT h.disease_id, h.metaedge, h.direction, count(DISTINCT h.neighbour) AS neighbour_ids,
+       list_sort(list(DISTINCT coalesce(l.name, ''))) AS neighbours
+FROM hops h JOIN latest l ON l.id = h.neighbour
+WHERE h.disease_id IN (SELECT id FROM kg_nodes WHERE kind = 'Disease')
+GROUP BY h.disease_id, h.metaedge, h.direction"""
+
+DUPLICATE_NODE_IDS_SQL = """
+WITH named AS (SELECT id, coalesce(name, '') AS name, kind FROM kg_nodes)
+SELECT id, count(*) AS rows, list_sort(list(DISTINCT name)) AS names, list_sort(list(DISTINCT kind)) AS kinds
+FROM named GROUP BY id HAVING count(DISTINCT (name, kind)) >= 2"""
+
+METAEDGE_COUNTS_SQL = """
+WITH p AS (
+  SELECT metaedge, count(*) AS pairs FROM (
+    SELECT DISTINCT metaedge, source, target FROM kg_edges WHERE target IS NOT NULL) GROUP BY metaedge)
+SELECT e.metaedge, count(*) AS rows, coalesce(any_value(p.pairs), 0) AS pairs,
+       count(DISTINCT e.source) AS sources, count(DISTINCT e.target) AS targets
+FROM kg_edges e LEFT JOIN p ON p.metaedge = e.metaedge GROUP BY e.metaedge"""
+
+DANGLING_EDGES_SQL = """
+WITH ids AS (SELECT DISTINCT id FROM kg_nodes),
+t AS (SELECT source, metaedge, target, count(*) AS rows FROM kg_edges GROUP BY source, metaedge, target),
+f AS (
+  SELECT t.*, t.source IN (SELECT id FROM ids) AS s_ok,
+         coalesce(t.target IN (SELECT id FROM ids), false) AS t_ok FROM t)
+SELECT source, metaedge, target,
+       CASE WHEN NOT s_ok AND NOT t_ok THEN 'both' WHEN NOT s_ok THEN 'source' ELSE 'target' END AS missing, rows
+FROM f WHERE NOT s_ok OR NOT t_ok"""
+
+EDGE_KIND_MISMATCHES_SQL = f"""
+WITH {sql.NODE_ROWS},
+t AS (SELECT DISTINCT source, metaedge, target FROM kg_edges
+      WHERE metaedge IN ('CbG', 'CuG', 'CdG', 'CtD', 'CpD', 'DaG', 'DuG', 'DdG', 'DlA', 'AuG', 'AdG')),
+k AS (
+  SELECT t.*, s.kind AS source_kind, g.kind AS target_kind,
+    CASE substr(t.metaedge, 1, 1) WHEN 'C' THEN 'Compound' WHEN 'G' THEN 'Gene' WHEN 'D' THEN 'Disease'
+         WHEN 'A' THEN 'Anatomy' END AS want_source,
+    CASE substr(t.metaedge, length(t.metaedge), 1) WHEN 'C' THEN 'Compound' WHEN 'G' THEN 'Gene'
+         WHEN 'D' THEN 'Disease' WHEN 'A' THEN 'Anatomy' END AS want_target
+  FROM t LEFT JOIN latest s ON s.id = t.source LEFT JOIN latest g ON g.id = t.target)
+SELECT source, metaedge, target, source_kind, target_kind FROM k
+WHERE source_kind IS NULL OR target_kind IS NULL OR source_kind <> want_source OR target_kind <> want_target"""

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from graphlens import session
 from graphlens.model import PROFILE_CODES, PROFILE_INCOMING, PROFILE_OUTGOING
 from graphlens.operators import merge, nodes as node_ops
-from graphlens.operators.profiles import EMPTY, merge_entries, profile_entries
+from graphlens.plans import sql_parts as sql
+from graphlens.operators.profiles import empty_array, merge_entries, profile_entries
 from graphlens.plans.profiles import disease_profiles
 from graphlens.plans.property_graph import relationships
 from graphlens.sources.tables import read_edge_updates, read_edges, read_node_updates, read_nodes
@@ -110,7 +111,7 @@ def profile_snapshots_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_sort(F.collect_set(F.when(F.col("metaedge") == c, F.col("name")))).alias(c) for c in PROFILE_CODES
     ]
     return state.groupBy("batch_id", F.col("disease").alias("id")).agg(*arrays).select(
-        "batch_id", "id", *[F.coalesce(F.col(c), EMPTY).alias(c) for c in PROFILE_CODES]
+        "batch_id", "id", *[F.coalesce(F.col(c), empty_array()).alias(c) for c in PROFILE_CODES]
     )
 
 
@@ -136,3 +137,80 @@ def edge_growth_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("batch_id", "metaedge", F.coalesce(F.col("new_edges"), F.lit(0)).alias("new_edges"))
         .withColumn("total_edges", F.sum("new_edges").over(running))
     )
+
+
+# Reference statements of the same results, as plain SQL over the tables (see sql_parts).
+MERGED_NODES_SQL = """
+SELECT DISTINCT kind, id, coalesce(name, '') AS name FROM (
+  SELECT kind, id, name FROM kg_nodes UNION ALL SELECT kind, id, name FROM node_updates)"""
+
+_CURRENT_NODES = f"""
+{sql.NODE_ROWS},
+last_change AS (
+  SELECT id, name, kind, batch_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY batch_id DESC, update_id DESC) AS rn FROM node_updates)
+  WHERE rn = 1),
+current_nodes AS (
+  SELECT id, name, kind, batch_id FROM last_change
+  UNION ALL
+  SELECT id, name, kind, CAST(NULL AS BIGINT) FROM latest WHERE id NOT IN (SELECT id FROM node_updates))"""
+
+CURRENT_NODES_SQL = f"WITH {_CURRENT_NODES} SELECT id, name, kind, batch_id FROM current_nodes"
+
+_CURRENT_EDGES = """
+current_edges AS (
+  SELECT source, metaedge, target, min(b) AS first_batch FROM (
+    SELECT source, metaedge, target, 0 AS b FROM kg_edges WHERE target IS NOT NULL
+    UNION ALL
+    SELECT source, metaedge, target, batch_id FROM edge_updates WHERE target IS NOT NULL)
+  GROUP BY source, metaedge, target)"""
+
+CURRENT_EDGES_SQL = f"WITH {_CURRENT_EDGES} SELECT source, metaedge, target, first_batch FROM current_edges"
+
+EDGE_GROWTH_SQL = f"""
+WITH {_CURRENT_EDGES},
+batches AS (SELECT 0 AS batch_id UNION SELECT DISTINCT batch_id FROM edge_updates),
+types AS (SELECT DISTINCT metaedge FROM current_edges)
+SELECT b.batch_id, t.metaedge, count(*) FILTER (WHERE c.first_batch = b.batch_id) AS new_edges,
+       count(*) AS total_edges
+FROM batches b CROSS JOIN types t JOIN current_edges c ON c.metaedge = t.metaedge AND c.first_batch <= b.batch_id
+GROUP BY b.batch_id, t.metaedge"""
+
+MERGED_RELATIONSHIPS_SQL = f"""
+WITH {_CURRENT_NODES},
+verbs AS (
+  SELECT DISTINCT source,
+    CASE substr(metaedge, 2, 1) WHEN 'u' THEN 'upregulates' WHEN 'd' THEN 'downregulates'
+         WHEN 't' THEN 'treats' WHEN 'l' THEN 'localizes' END AS relation, target, metaedge
+  FROM kg_edges WHERE metaedge IN {sql.GRAPH_CODES} AND target IS NOT NULL
+    AND source IN (SELECT id FROM kg_nodes) AND target IN (SELECT id FROM kg_nodes)),
+existing AS (
+  SELECT DISTINCT v.source, v.relation, v.target, coalesce(f.name, '') AS name
+  FROM verbs v JOIN earliest f ON f.id = v.source),
+incoming AS (
+  SELECT DISTINCT u.source,
+    CASE substr(u.metaedge, 2, 1) WHEN 'u' THEN 'upregulates' WHEN 'd' THEN 'downregulates'
+         WHEN 't' THEN 'treats' WHEN 'l' THEN 'localizes' END AS relation, u.target, coalesce(c.name, '') AS name
+  FROM edge_updates u JOIN current_nodes c ON c.id = u.source
+  WHERE u.metaedge IN {sql.GRAPH_CODES} AND u.target IS NOT NULL
+    AND u.target IN (SELECT id FROM current_nodes))
+SELECT * FROM incoming
+UNION ALL
+SELECT * FROM existing e WHERE NOT EXISTS (
+  SELECT 1 FROM incoming i WHERE i.source = e.source AND i.relation = e.relation AND i.target = e.target)"""
+
+MERGED_PROFILES_SQL = f"""
+WITH profile_edges AS (
+  SELECT source, metaedge, target FROM kg_edges UNION ALL SELECT source, metaedge, target FROM edge_updates),
+{sql.PROFILES}
+SELECT id, name, CtD, CpD, DaG, DlA FROM profiles"""
+
+EDGE_FIRST_ARRIVALS_SQL = """
+SELECT source, metaedge, target, update_id AS first_update_id, batch_id AS first_batch FROM (
+  SELECT *, row_number() OVER (PARTITION BY source, metaedge, target ORDER BY batch_id, update_id) AS rn
+  FROM edge_updates WHERE target IS NOT NULL) WHERE rn = 1"""
+
+STREAMED_NODE_TABLE_SQL = """
+SELECT id, name, kind, changed_at, update_id FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY batch_id DESC, update_id DESC) AS rn FROM node_updates)
+WHERE rn = 1"""

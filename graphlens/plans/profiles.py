@@ -17,6 +17,7 @@ from graphlens import session
 from graphlens.functions.ids import MALFORMED, MISSING, NOT_FOUND, OK, normalize_id, request_shape
 from graphlens.model import PROFILE_CODES, PROFILE_INCOMING, PROFILE_OUTGOING
 from graphlens.operators import nodes as node_ops
+from graphlens.plans import sql_parts as sql
 from graphlens.operators.profiles import (
     Profiles,
     build_profiles,
@@ -170,3 +171,53 @@ def disease_store_from_files(spark: SparkSession, node_paths: Sequence[str], edg
     out_dir = out_dir or session.new_output_dir(spark, "disease_store")
     return disease_store_from_lines(read_text_lines(spark, node_paths), read_text_lines(spark, edge_paths),
                                     out_dir, strict)
+
+
+# Reference statements of the same results, as plain SQL over the tables (see sql_parts).
+DISEASE_PROFILES_SQL = f"""
+WITH profile_edges AS (SELECT * FROM kg_edges), {sql.PROFILES}
+SELECT id, name, CtD, CpD, DaG, DlA FROM profiles"""
+
+DISEASE_PROFILE_0000042_SQL = f"""
+WITH profile_edges AS (SELECT * FROM kg_edges), {sql.PROFILES}
+SELECT id, name, CtD, CpD, DaG, DlA FROM profiles WHERE id = 'Disease::DOID:0000042'"""
+
+PROFILE_REQUEST_ANSWERS_SQL = f"""
+WITH profile_edges AS (SELECT * FROM kg_edges), {sql.PROFILES}, {sql.REQUESTS}
+SELECT v.request_id, v.disease_id, v.status, p.name, p.CtD, p.CpD, p.DaG, p.DlA
+FROM validated v LEFT JOIN profiles p ON p.id = v.disease_id AND v.status = 'ok'
+WHERE v.route = 'profile'"""
+
+PROFILE_REPORT_SQL = f"""
+WITH profile_edges AS (SELECT * FROM kg_edges), {sql.PROFILES}
+SELECT id, CASE WHEN name = '' THEN 'None' ELSE name END AS name,
+       CASE WHEN len(CtD) > 0 THEN array_to_string(CtD, ', ') ELSE 'None' END AS treats,
+       CASE WHEN len(CpD) > 0 THEN array_to_string(CpD, ', ') ELSE 'None' END AS palliates,
+       CASE WHEN len(DaG) > 0 THEN array_to_string(DaG, ', ') ELSE 'None' END AS genes,
+       CASE WHEN len(DlA) > 0 THEN array_to_string(DlA, ', ') ELSE 'None' END AS anatomy
+FROM profiles"""
+
+DISEASE_STORE_FROM_LINES_SQL = r"""
+WITH tokens AS (
+  SELECT file, line_no, regexp_extract_all(regexp_replace(line, '\r$', ''), '[^\s\v\x1c-\x1f\x85\pZ]+') AS f
+  FROM kg_lines WHERE line_no <> 1 AND regexp_replace(line, '\r$', '') <> ''),
+node_lines AS (
+  SELECT file, line_no, f[1] AS id, array_to_string(f[2:len(f) - 1], ' ') AS name, f[len(f)] AS kind
+  FROM tokens WHERE file LIKE 'nodes-%.tsv' AND len(f) >= 1),
+latest AS (
+  SELECT id, name, kind FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY file DESC, line_no DESC) AS rn FROM node_lines)
+  WHERE rn = 1),
+edge_rows AS (SELECT f[1] AS source, f[2] AS metaedge, f[3] AS target FROM tokens
+              WHERE file LIKE 'edges-%.tsv' AND len(f) >= 3),
+oriented AS (
+  SELECT DISTINCT CASE WHEN metaedge IN ('CtD', 'CpD') THEN target ELSE source END AS disease, metaedge,
+         CASE WHEN metaedge IN ('CtD', 'CpD') THEN source ELSE target END AS neighbour
+  FROM edge_rows WHERE metaedge IN ('CtD', 'CpD', 'DaG', 'DlA')),
+named AS (SELECT o.disease, o.metaedge, l.name FROM oriented o JOIN latest l ON l.id = o.neighbour)
+SELECT d.id, d.name,
+  coalesce(list_sort(list(DISTINCT x.name) FILTER (WHERE x.metaedge = 'CtD')), []::VARCHAR[]) AS CtD,
+  coalesce(list_sort(list(DISTINCT x.name) FILTER (WHERE x.metaedge = 'CpD')), []::VARCHAR[]) AS CpD,
+  coalesce(list_sort(list(DISTINCT x.name) FILTER (WHERE x.metaedge = 'DaG')), []::VARCHAR[]) AS DaG,
+  coalesce(list_sort(list(DISTINCT x.name) FILTER (WHERE x.metaedge = 'DlA')), []::VARCHAR[]) AS DlA
+FROM latest d LEFT JOIN named x ON x.disease = d.id WHERE d.kind = 'Disease' GROUP BY d.id, d.name"""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from graphlens import session
 from graphlens.operators import graph, nodes as node_ops, paths
+from graphlens.plans import sql_parts as sql
 from graphlens.plans.profiles import fail_if_quarantined
 from graphlens.sources import lines as parse
 from graphlens.sources.tables import read_edges, read_nodes
@@ -90,3 +91,66 @@ def signature_reversal_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
     """``CdG`` edges whose gene some disease upregulates, from compounds treating nothing."""
     current = node_ops.latest_nodes(read_nodes(spark, data_dir, with_position=True))
     return paths.signature_reversal(read_edges(spark, data_dir), current, "CdG", "DuG")
+
+
+# Reference statements of the same results, as plain SQL over the tables (see sql_parts).
+_RELATIONSHIPS = f"""
+{sql.NODE_ROWS},
+rel AS (
+  SELECT DISTINCT e.source,
+    CASE substr(e.metaedge, 2, 1) WHEN 'u' THEN 'upregulates' WHEN 'd' THEN 'downregulates'
+         WHEN 't' THEN 'treats' WHEN 'l' THEN 'localizes' END AS relation, e.target
+  FROM kg_edges e
+  WHERE e.metaedge IN {sql.GRAPH_CODES} AND e.target IS NOT NULL
+    AND e.source IN (SELECT id FROM kg_nodes) AND e.target IN (SELECT id FROM kg_nodes)),
+relationships AS (
+  SELECT r.source, r.relation, r.target, coalesce(f.name, '') AS name
+  FROM rel r JOIN earliest f ON f.id = r.source)"""
+
+PROPERTY_GRAPH_SQL = f"WITH {_RELATIONSHIPS} SELECT source, relation, target, name FROM relationships"
+
+COMPOUND_UPREGULATES_GENE_SQL = f"""
+WITH {_RELATIONSHIPS}
+SELECT DISTINCT source, target FROM relationships
+WHERE relation = 'upregulates'
+  AND source IN (SELECT id FROM kg_nodes WHERE kind = 'Compound')
+  AND target IN (SELECT id FROM kg_nodes WHERE kind = 'Gene')"""
+
+GRAPH_NODES_SQL = "SELECT DISTINCT kind, id, coalesce(name, '') AS name FROM kg_nodes"
+
+
+def _signature_reversal_sql(compound_code: str, disease_code: str) -> str:
+    return f"""
+WITH {sql.NODE_ROWS}
+SELECT e.source, e.target,
+       CASE WHEN l.kind = 'Compound' THEN [{{'name': coalesce(l.name, '')}}]
+            ELSE []::STRUCT(name VARCHAR)[] END AS compound_names
+FROM kg_edges e LEFT JOIN latest l ON l.id = e.source
+WHERE e.metaedge = '{compound_code}' AND e.target IS NOT NULL
+  AND e.target IN (SELECT target FROM kg_edges WHERE metaedge = '{disease_code}' AND target IS NOT NULL)
+  AND e.source NOT IN (SELECT source FROM kg_edges WHERE metaedge = 'CtD' AND target IS NOT NULL)"""
+
+
+SIGNATURE_REVERSAL_SQL = _signature_reversal_sql("CuG", "DdG")
+SIGNATURE_REVERSAL_MIRROR_SQL = _signature_reversal_sql("CdG", "DuG")
+
+PROPERTY_GRAPH_FROM_LINES_SQL = r"""
+WITH tokens AS (
+  SELECT file, line_no, regexp_extract_all(regexp_replace(line, '\r$', ''), '[^\s\v\x1c-\x1f\x85\pZ]+') AS f
+  FROM kg_lines WHERE line_no <> 1 AND regexp_replace(line, '\r$', '') <> ''),
+node_lines AS (
+  SELECT file, line_no, f[1] AS id, array_to_string(f[2:len(f) - 1], ' ') AS name
+  FROM tokens WHERE file LIKE 'nodes-%.tsv' AND len(f) >= 1),
+earliest AS (
+  SELECT id, name FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY file, line_no) AS rn FROM node_lines) WHERE rn = 1),
+edge_rows AS (SELECT f[1] AS source, f[2] AS metaedge, f[3] AS target FROM tokens
+              WHERE file LIKE 'edges-%.tsv' AND len(f) >= 3),
+rel AS (
+  SELECT DISTINCT source,
+    CASE substr(metaedge, 2, 1) WHEN 'u' THEN 'upregulates' WHEN 'd' THEN 'downregulates'
+         WHEN 't' THEN 'treats' WHEN 'l' THEN 'localizes' END AS relation, target
+  FROM edge_rows
+  WHERE metaedge IN ('CdG', 'CuG', 'CtD', 'DlA', 'AuG', 'AdG')
+    AND source IN (SELECT id FROM node_lines) AND target IN (SELECT id FROM node_lines))
+SELECT r.source, r.relation, r.target, f.name FROM rel r JOIN earliest f ON f.id = r.source"""

@@ -16,6 +16,7 @@ from graphlens import session
 from graphlens.functions.text import first_word
 from graphlens.operators import degrees
 from graphlens.operators.nodes import latest_nodes
+from graphlens.plans import sql_parts as sql
 from graphlens.sources import lines as parse
 from graphlens.sources.tables import read_edges, read_nodes
 from graphlens.sources.text_files import read_text_lines
@@ -122,3 +123,81 @@ def rankings_from_files(spark: SparkSession, node_paths: Sequence[str], edge_pat
     out_dir = out_dir or session.new_output_dir(spark, "rankings")
     return rankings_from_lines(read_text_lines(spark, node_paths), read_text_lines(spark, edge_paths),
                                out_dir, keep_unknown, k)
+
+
+# Reference statements of the same results, as plain SQL over the tables (see sql_parts).
+COMPOUND_ASSOCIATION_TOP5_SQL = """
+WITH e AS (SELECT DISTINCT source, metaedge, target FROM kg_edges
+           WHERE target IS NOT NULL AND metaedge IN ('CbG', 'CuG', 'CdG', 'CtD', 'CpD'))
+SELECT source AS compound,
+       count(DISTINCT target) FILTER (WHERE metaedge IN ('CbG', 'CuG', 'CdG')) AS genes,
+       count(DISTINCT target) FILTER (WHERE metaedge IN ('CtD', 'CpD')) AS diseases
+FROM e GROUP BY source ORDER BY genes DESC, compound LIMIT 5"""
+
+DISEASE_DRUG_HISTOGRAM_TOP5_SQL = """
+WITH d AS (SELECT target, count(DISTINCT source) AS drugs FROM kg_edges
+           WHERE metaedge IN ('CtD', 'CpD') AND target IS NOT NULL GROUP BY target)
+SELECT drugs AS drug_count, count(*) AS disease_count FROM d GROUP BY drugs
+ORDER BY disease_count DESC, drug_count LIMIT 5"""
+
+_GENE_COUNTS = """
+genes AS (SELECT source, count(DISTINCT target) AS genes FROM kg_edges
+          WHERE metaedge IN ('CbG', 'CuG', 'CdG') AND target IS NOT NULL GROUP BY source)"""
+
+_FIRST_WORD = r"coalesce(regexp_extract({0}, '^[\s\v\x1c-\x1f\x85\pZ]*([^\s\v\x1c-\x1f\x85\pZ]+)', 1), '')"
+
+TOP_COMPOUND_NAMES_SQL = f"""
+WITH {_GENE_COUNTS},
+labelled AS (SELECT g.source, {_FIRST_WORD.format('n.name')} AS name, g.genes
+             FROM genes g JOIN kg_nodes n ON n.id = g.source)
+SELECT name, genes FROM labelled ORDER BY genes DESC, source, name LIMIT 5"""
+
+TOP_COMPOUND_NAMES_KEEP_UNKNOWN_SQL = f"""
+WITH {sql.NODE_ROWS}, {_GENE_COUNTS},
+labelled AS (SELECT g.source, {_FIRST_WORD.format('l.name')} AS name, g.genes
+             FROM genes g LEFT JOIN latest l ON l.id = g.source)
+SELECT name, genes FROM labelled ORDER BY genes DESC, source, name LIMIT 5"""
+
+_TOKENS = r"regexp_extract_all({0}, '[^\s\v\x1c-\x1f\x85\pZ]+')"
+
+
+def _rankings_from_lines_sql(keep_unknown: bool) -> str:
+    if keep_unknown:
+        labels = """labels AS (
+  SELECT id, label FROM (SELECT id, label, row_number() OVER (PARTITION BY id ORDER BY file DESC, line_no DESC) AS rn
+                         FROM node_lines) WHERE rn = 1)"""
+        join = "LEFT JOIN"
+    else:
+        labels = "labels AS (SELECT id, label FROM node_lines)"
+        join = "JOIN"
+    return f"""
+WITH tokens AS (
+  SELECT file, line_no, {_TOKENS.format("regexp_replace(line, '\\r$', '')")} AS f FROM kg_lines
+  WHERE regexp_replace(line, '\\r$', '') <> ''),
+edge_rows AS (SELECT f[1] AS source, f[2] AS metaedge, f[3] AS target FROM tokens
+              WHERE file LIKE 'edges-%.tsv' AND len(f) >= 3),
+node_lines AS (SELECT file, line_no, f[1] AS id, f[2] AS label FROM tokens
+               WHERE file LIKE 'nodes-%.tsv' AND len(f) >= 2),
+{labels},
+e AS (SELECT DISTINCT source, metaedge, target FROM edge_rows
+      WHERE metaedge IN ('CbG', 'CuG', 'CdG', 'CtD', 'CpD')),
+q1 AS (SELECT source AS compound,
+         count(DISTINCT target) FILTER (WHERE metaedge IN ('CbG', 'CuG', 'CdG')) AS genes,
+         count(DISTINCT target) FILTER (WHERE metaedge IN ('CtD', 'CpD')) AS diseases
+       FROM e GROUP BY source),
+d AS (SELECT target, count(DISTINCT source) AS drugs FROM e WHERE metaedge IN ('CtD', 'CpD') GROUP BY target),
+q2 AS (SELECT drugs AS drug_count, count(*) AS disease_count FROM d GROUP BY drugs),
+g AS (SELECT source, count(DISTINCT target) AS genes FROM e WHERE metaedge IN ('CbG', 'CuG', 'CdG') GROUP BY source),
+q3 AS (SELECT g.source, coalesce(l.label, '') AS label, g.genes FROM g {join} labels l ON l.id = g.source),
+r1 AS (SELECT 1 AS question, row_number() OVER (ORDER BY genes DESC, compound) AS rank,
+              compound AS label, genes AS n1, diseases AS n2 FROM q1),
+r2 AS (SELECT 2, row_number() OVER (ORDER BY disease_count DESC, drug_count),
+              CAST(drug_count AS VARCHAR), disease_count, NULL FROM q2),
+r3 AS (SELECT 3, row_number() OVER (ORDER BY genes DESC, source, label), label, genes, NULL FROM q3)
+SELECT CAST(question AS INTEGER) AS question, CAST(rank AS INTEGER) AS rank, label,
+       CAST(n1 AS BIGINT) AS n1, CAST(n2 AS BIGINT) AS n2
+FROM (SELECT * FROM r1 UNION ALL SELECT * FROM r2 UNION ALL SELECT * FROM r3) WHERE rank <= 5"""
+
+
+RANKINGS_FROM_LINES_SQL = _rankings_from_lines_sql(False)
+RANKINGS_FROM_LINES_KEEP_UNKNOWN_SQL = _rankings_from_lines_sql(True)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from graphlens.model import PROFILE_CODES, PROFILE_INCOMING
-from graphlens.operators.profiles import EMPTY, neighbor_sets
+from graphlens.operators.profiles import empty_array, neighbor_sets
 from graphlens.streaming.common import (
     EDGE_UPDATE_SCHEMA,
     StreamPaths,
@@ -45,7 +45,7 @@ def _upsert_profiles(base: DataFrame, table: str):
         renamed = gained.select(F.col("disease").alias("id"), *[F.col(c).alias(f"gained_{c}") for c in PROFILE_CODES])
         joined = base.join(renamed, "id")
         merged = [
-            F.array_sort(F.array_union(F.col(c), F.coalesce(F.col(f"gained_{c}"), EMPTY))).alias(c)
+            F.array_sort(F.array_union(F.col(c), F.coalesce(F.col(f"gained_{c}"), empty_array()))).alias(c)
             for c in PROFILE_CODES
         ]
         rows = joined.select("id", "name", *merged)

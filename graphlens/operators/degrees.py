@@ -116,3 +116,10 @@ def gene_counts(edges: DataFrame, metaedges: Sequence[str] = GENE_LINK_CODES) ->
     return degree(edges, metaedges).select(
         F.col("node").alias("compound"), F.col("degree").alias("genes")
     )
+
+
+def outer_join_counts(left: DataFrame, right: DataFrame, on: str = "compound") -> DataFrame:
+    """Full outer join of two count tables; a key missing on one side counts 0 there."""
+    joined = left.join(right, on, "full")
+    counts = [c for c in joined.columns if c != on]
+    return joined.fillna(0, subset=counts)

@@ -91,3 +91,11 @@ def namesakes(current: DataFrame, kind: str = "Compound") -> DataFrame:
         .agg(F.count(F.lit(1)).alias("compounds"), F.array_sort(F.collect_list("id")).alias("ids"))
         .where(F.col("compounds") >= 2)
     )
+
+
+def node_labels(nodes: DataFrame, first_token: bool = False) -> DataFrame:
+    """``id, name``; with ``first_token`` only the name's first word, as the original ranking printed it."""
+    from graphlens.functions.text import first_word
+
+    name = first_word(F.col("name")) if first_token else name_or_empty()
+    return nodes.select("id", name.alias("name"))

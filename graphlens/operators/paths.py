@@ -165,3 +165,42 @@ def signature_reversal(edges: DataFrame, current_nodes: DataFrame, compound_code
     return nest_names(kept.select("source", "target"), current_nodes).select(
         "source", "target", "compound_names"
     )
+
+
+class Hop:
+    """One step of a path pattern: an edge type walked forward or backward to a node kind."""
+
+    def __init__(self, metaedge: str, forward: bool = True, kind: str | None = None):
+        self.metaedge = metaedge
+        self.forward = forward
+        self.kind = kind
+
+    def __repr__(self) -> str:
+        arrow = "->" if self.forward else "<-"
+        return f"Hop({arrow}{self.metaedge}{arrow}{self.kind})"
+
+
+def match_path(nodes: DataFrame, edges: DataFrame, start_kind: str | None, hops: list[Hop]) -> DataFrame:
+    """Distinct node tuples ``n0 .. nk`` matching a fixed-length pattern of typed hops.
+
+    Each hop is an equi-join on the node reached so far; edges are de-duplicated and
+    nodes filtered by kind (semi-joins) before they join, so repeated rows never
+    multiply paths.
+    """
+    first = "n0"
+    current = None
+    if start_kind is not None:
+        current = _kind_ids(nodes, start_kind, first)
+    for i, hop in enumerate(hops):
+        here, there = f"n{i}", f"n{i + 1}"
+        ends = ("source", "target") if hop.forward else ("target", "source")
+        step = links(edges, [hop.metaedge]).select(F.col(ends[0]).alias(here), F.col(ends[1]).alias(there))
+        if hop.kind is not None:
+            step = step.join(_kind_ids(nodes, hop.kind, there), there, "left_semi")
+        if current is None:
+            current = step
+        elif i == 0:
+            current = step.join(current, here, "left_semi")
+        else:
+            current = current.join(step, here)
+    return current.distinct()

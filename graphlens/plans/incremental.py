@@ -214,3 +214,30 @@ STREAMED_NODE_TABLE_SQL = """
 SELECT id, name, kind, changed_at, update_id FROM (
   SELECT *, row_number() OVER (PARTITION BY id ORDER BY batch_id DESC, update_id DESC) AS rn FROM node_updates)
 WHERE rn = 1"""
+
+PROFILE_SNAPSHOTS_SQL = f"""
+WITH {sql.NODE_ROWS},
+diseases AS (SELECT DISTINCT id FROM kg_nodes WHERE kind = 'Disease'),
+batches AS (SELECT 0 AS batch_id UNION SELECT DISTINCT batch_id FROM edge_updates),
+all_edges AS (
+  SELECT source, metaedge, target, 0 AS b FROM kg_edges
+  UNION ALL SELECT source, metaedge, target, batch_id FROM edge_updates),
+oriented AS (
+  SELECT CASE WHEN metaedge IN {sql.PROFILE_IN} THEN target ELSE source END AS disease, metaedge,
+         CASE WHEN metaedge IN {sql.PROFILE_IN} THEN source ELSE target END AS neighbour, b
+  FROM all_edges WHERE metaedge IN {sql.PROFILE_ALL} AND target IS NOT NULL),
+named AS (SELECT o.disease, o.metaedge, coalesce(l.name, '') AS name, o.b
+          FROM oriented o JOIN latest l ON l.id = o.neighbour WHERE o.disease IN (SELECT id FROM diseases)),
+states AS (
+  SELECT t.batch_id, d.id,
+    coalesce(list_sort(list(DISTINCT x.name) FILTER (WHERE x.metaedge = 'CtD')), []::VARCHAR[]) AS CtD,
+    coalesce(list_sort(list(DISTINCT x.name) FILTER (WHERE x.metaedge = 'CpD')), []::VARCHAR[]) AS CpD,
+    coalesce(list_sort(list(DISTINCT x.name) FILTER (WHERE x.metaedge = 'DaG')), []::VARCHAR[]) AS DaG,
+    coalesce(list_sort(list(DISTINCT x.name) FILTER (WHERE x.metaedge = 'DlA')), []::VARCHAR[]) AS DlA
+  FROM batches t CROSS JOIN diseases d LEFT JOIN named x ON x.disease = d.id AND x.b <= t.batch_id
+  GROUP BY t.batch_id, d.id),
+compared AS (
+  SELECT *, lag(CtD) OVER w AS p1, lag(CpD) OVER w AS p2, lag(DaG) OVER w AS p3, lag(DlA) OVER w AS p4
+  FROM states WINDOW w AS (PARTITION BY id ORDER BY batch_id))
+SELECT batch_id, id, CtD, CpD, DaG, DlA FROM compared
+WHERE batch_id > 0 AND (CtD <> p1 OR CpD <> p2 OR DaG <> p3 OR DlA <> p4)"""

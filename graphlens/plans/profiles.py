@@ -34,15 +34,18 @@ class StrictLoadError(ValueError):
     """A strict load met an edge whose endpoint has no node row."""
 
 
-def disease_profiles(nodes: DataFrame, edges: DataFrame) -> Profiles:
+def disease_profiles(nodes: DataFrame, edges: DataFrame, wanted: DataFrame | None = None) -> Profiles:
     """Profiles from a node table with positions and an edge table (lazy, nothing written).
 
     Diseases are the ids with any row of kind ``Disease``; every name is the one on
-    the id's last row, a null name read as empty.
+    the id's last row, a null name read as empty. ``wanted`` (column ``id``) limits
+    the profiles, and the edges read for them, to those ids.
     """
     names = node_ops.node_names(node_ops.latest_nodes(nodes))
-    diseases = node_ops.ids_of_kind(nodes, "Disease").join(names, "id")
-    return build_profiles(diseases, edges, names)
+    diseases = node_ops.ids_of_kind(nodes, "Disease")
+    if wanted is not None:
+        diseases = diseases.join(wanted.select("id").distinct(), "id", "left_semi")
+    return build_profiles(diseases.join(names, "id"), edges, names, narrow=wanted is not None)
 
 
 def fail_if_quarantined(quarantine: DataFrame, column: str = "neighbour") -> None:
@@ -90,8 +93,9 @@ def disease_profile_one(spark: SparkSession, data_dir: str, raw_id: str = "disea
     disease_id = normalize_one(spark, raw_id)
     nodes = read_nodes(spark, data_dir, with_position=True)
     edges = edges_touching(read_edges(spark, data_dir), [disease_id])
-    rows, _ = disease_profiles(nodes, edges)
-    return rows.where(F.col("id") == F.lit(disease_id))
+    wanted = spark.createDataFrame([(disease_id,)], "id STRING")
+    rows, _ = disease_profiles(nodes, edges, wanted)
+    return rows
 
 
 def requests_of_route(spark: SparkSession, data_dir: str, route: str | None) -> DataFrame:
@@ -116,10 +120,11 @@ def with_status(requests: DataFrame, known_ids: DataFrame) -> DataFrame:
 def disease_profile_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answers every profile request with its normalised id, status and profile."""
     requests = requests_of_route(spark, data_dir, "profile").select("request_id", "disease_id")
-    profiles, _ = disease_profiles(read_nodes(spark, data_dir, with_position=True), read_edges(spark, data_dir))
-    answered = with_status(requests, profiles.select("id")).join(
-        profiles.withColumnRenamed("id", "disease_id"), "disease_id", "left"
-    )
+    nodes = read_nodes(spark, data_dir, with_position=True)
+    checked = with_status(requests, node_ops.ids_of_kind(nodes, "Disease"))
+    wanted = checked.where(F.col("status") == OK).select(F.col("disease_id").alias("id"))
+    profiles, _ = disease_profiles(nodes, read_edges(spark, data_dir), wanted)
+    answered = checked.join(profiles.withColumnRenamed("id", "disease_id"), "disease_id", "left")
     return answered.select("request_id", "disease_id", "status", "name", *PROFILE_CODES)
 
 

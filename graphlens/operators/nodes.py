@@ -32,9 +32,19 @@ def node_names(one_row_per_id: DataFrame) -> DataFrame:
     return one_row_per_id.select("id", name_or_empty().alias("name"))
 
 
+def kind_sets(nodes: DataFrame) -> DataFrame:
+    """``id, kinds``: every kind an id is listed under.
+
+    Kind filters select from this one aggregate instead of filtering the node rows, so
+    the several kind filters of one query share a single scan and shuffle of the
+    node table (Spark reuses the identical exchange).
+    """
+    return nodes.groupBy("id").agg(F.collect_set("kind").alias("kinds"))
+
+
 def ids_of_kind(nodes: DataFrame, kind: str) -> DataFrame:
     """Distinct ids having at least one row of ``kind``."""
-    return nodes.where(F.col("kind") == kind).select("id").distinct()
+    return kind_sets(nodes).where(F.array_contains("kinds", kind)).select("id")
 
 
 def all_names_of_kind(nodes: DataFrame, kind: str) -> DataFrame:

@@ -21,18 +21,41 @@ from graphlens.model import OPPOSITE_REGULATION
 from graphlens.operators.edges import links
 from graphlens.operators.nodes import all_names_of_kind, ids_of_kind
 
+# Every edge type the repurposing pattern reads.
+PATTERN_CODES = ("DlA", "AdG", "AuG", "CuG", "CdG", "CtD")
+
 
 def _kind_ids(nodes: DataFrame, kind: str, column: str) -> DataFrame:
     return ids_of_kind(nodes, kind).withColumnRenamed("id", column)
 
 
+def pattern_links(edges: DataFrame, codes) -> DataFrame:
+    """Distinct pattern edges of the given codes: ``source, code, target``.
+
+    All codes of the pattern are reduced in one aggregate, and each hop selects its
+    codes from the aggregate's output column ``code``. The aggregate is identical in
+    every hop, so one query scans and shuffles the edge table once and every hop
+    reads that shuffle (the filter cannot move below the aggregate and split it).
+    """
+    vocabulary = F.array(*[F.lit(c) for c in PATTERN_CODES])
+    reduced = (
+        edges.where(F.col("metaedge").isin(list(PATTERN_CODES)) & F.col("target").isNotNull())
+        .groupBy("source", "metaedge", "target")
+        .agg(F.min(F.array_position(vocabulary, F.col("metaedge"))).alias("code_no"))
+    )
+    wanted = [PATTERN_CODES.index(c) + 1 for c in codes]
+    return reduced.where(F.col("code_no").isin(wanted)).select(
+        "source", F.element_at(vocabulary, F.col("code_no").cast("int")).alias("code"), "target"
+    )
+
+
 def disease_anatomy(nodes: DataFrame, edges: DataFrame, diseases: DataFrame | None = None) -> DataFrame:
     """``DlA`` edges between typed nodes: ``disease_id, anatomy``.
 
     ``diseases`` (column ``id``) restricts the pattern to those diseases before any
     other join, so a lookup touches only their edges.
     """
-    dla = links(edges, ["DlA"]).select(F.col("source").alias("disease_id"), F.col("target").alias("anatomy"))
+    dla = pattern_links(edges, ["DlA"]).select(F.col("source").alias("disease_id"), F.col("target").alias("anatomy"))
     if diseases is not None:
         dla = dla.join(diseases.select(F.col("id").alias("disease_id")).distinct(), "disease_id", "left_semi")
     return (
@@ -45,9 +68,9 @@ def anatomy_genes(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Anatomy-gene regulation with the compound code it calls for: ``anatomy, gene, wanted``."""
     wanted = F.lit(None).cast("string")
     for anatomy_code, compound_code in OPPOSITE_REGULATION.items():
-        wanted = F.when(F.col("metaedge") == anatomy_code, F.lit(compound_code)).otherwise(wanted)
+        wanted = F.when(F.col("code") == anatomy_code, F.lit(compound_code)).otherwise(wanted)
     return (
-        links(edges, list(OPPOSITE_REGULATION))
+        pattern_links(edges, list(OPPOSITE_REGULATION))
         .select(F.col("source").alias("anatomy"), F.col("target").alias("gene"), wanted.alias("wanted"))
         .join(_kind_ids(nodes, "Anatomy", "anatomy"), "anatomy", "left_semi")
         .join(_kind_ids(nodes, "Gene", "gene"), "gene", "left_semi")
@@ -57,11 +80,11 @@ def anatomy_genes(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 def compound_genes(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Compound-gene regulation between typed nodes: ``compound_id, gene, wanted``."""
     return (
-        links(edges, list(OPPOSITE_REGULATION.values()))
+        pattern_links(edges, list(OPPOSITE_REGULATION.values()))
         .select(
             F.col("source").alias("compound_id"),
             F.col("target").alias("gene"),
-            F.col("metaedge").alias("wanted"),
+            F.col("code").alias("wanted"),
         )
         .join(_kind_ids(nodes, "Compound", "compound_id"), "compound_id", "left_semi")
         .join(_kind_ids(nodes, "Gene", "gene"), "gene", "left_semi")
@@ -81,7 +104,7 @@ def disease_routes(nodes: DataFrame, edges: DataFrame, diseases: DataFrame | Non
 
 def treats(edges: DataFrame) -> DataFrame:
     """Existing ``CtD`` pairs: ``disease_id, compound_id``."""
-    return links(edges, ["CtD"]).select(
+    return pattern_links(edges, ["CtD"]).select(
         F.col("target").alias("disease_id"), F.col("source").alias("compound_id")
     )
 

@@ -45,3 +45,17 @@ def test_association_counts_scan_edges_once_with_pruned_columns(spark, sf001):
 def test_single_disease_lookup_pushes_ids_to_the_scan(spark, sf001):
     plan = plan_of(profiles.disease_profile_one(spark, sf001, "disease::doid:0000042"))
     assert "Disease::DOID:0000042" in plan and "PushedFilters" in plan
+
+
+def final_plan_of(df) -> str:
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return plan.split("Initial Plan")[0]
+
+
+def test_candidate_hops_share_one_edge_scan(spark, sf001):
+    plan = final_plan_of(candidates.candidate_pairs(spark, sf001))
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
+    assert sum("kg_edges" in line for line in scans) == 1
+    assert sum("kg_nodes" in line for line in scans) == 1
+    assert "ReusedExchange" in plan

@@ -24,9 +24,16 @@ def scan_edges(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     return rows
 
 
-def scan_edges_whitespace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parses edge lines split on runs of white space, as the original scripts did."""
-    return parse.parse_edge_lines(_scan(spark, data_dir, "edges-"), parse.WHITESPACE).rows
+def scan_edges_whitespace(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Parses edge lines split on runs of white space, as the original scripts did.
+
+    Lines with fewer than three tokens are stored in the quarantine with their file
+    and line number, beside the parsed rows.
+    """
+    out_dir = out_dir or session.new_output_dir(spark, "scanned_edges_whitespace")
+    tagged = parse.tag_edge_lines(_scan(spark, data_dir, "edges-"), parse.WHITESPACE)
+    rows, _ = parse.store_tagged(tagged, out_dir, ("source", "metaedge", "target"))
+    return rows
 
 
 def scan_nodes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -109,3 +109,26 @@ def node_labels(nodes: DataFrame, first_token: bool = False) -> DataFrame:
 
     name = first_word(F.col("name")) if first_token else name_or_empty()
     return nodes.select("id", name.alias("name"))
+
+
+def attach_names(df: DataFrame, labels: DataFrame, key: str, unknown: str = "drop",
+                 default: str = "") -> DataFrame:
+    """Adds ``name`` from ``labels`` (``id, name``) to ``df`` by its ``key`` column.
+
+    ``unknown`` decides what happens to a key without a label row: ``drop`` removes the
+    row (every label row of a known key gives a row), ``default`` keeps it named
+    ``default``, and ``fail`` raises when the names are read, naming the key.
+    """
+    named = labels.select(F.col("id").alias(key), F.col("name").alias("_label"))
+    if unknown == "drop":
+        return df.join(named, key, "inner").withColumnRenamed("_label", "name")
+    joined = df.join(named.withColumn("_known", F.lit(True)), key, "left")
+    if unknown == "default":
+        name = F.coalesce(F.col("_label"), F.lit(default))
+    elif unknown == "fail":
+        name = F.when(
+            F.col("_known").isNull(), F.raise_error(F.concat(F.lit("no node row for id "), F.col(key)))
+        ).otherwise(F.col("_label"))
+    else:
+        raise ValueError("unknown is 'drop', 'default' or 'fail'")
+    return joined.withColumn("name", name).drop("_label", "_known")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from graphlens import session
 from graphlens.functions.text import first_word
 from graphlens.operators import degrees
-from graphlens.operators.nodes import latest_nodes
+from graphlens.operators.nodes import attach_names, latest_nodes
 from graphlens.plans import sql_parts as sql
 from graphlens.sources import lines as parse
 from graphlens.sources.tables import read_edges, read_nodes
@@ -38,11 +38,9 @@ def named_gene_ranking(gene_counts: DataFrame, labels: DataFrame, keep_unknown:
     ``labels`` is ``id, label``. Dropping unknown ids joins every label row of an id;
     keeping them expects one label row per id and names an unknown id ``""``.
     """
-    how = "left" if keep_unknown else "inner"
-    joined = gene_counts.join(labels.withColumnRenamed("id", "compound"), "compound", how).select(
-        "compound", F.coalesce(F.col("label"), F.lit("")).alias("name"), "genes"
-    )
-    return degrees.top_k(joined, "genes", k, ["compound", "name"])
+    named = attach_names(gene_counts, labels.withColumnRenamed("label", "name"), "compound",
+                         "default" if keep_unknown else "drop")
+    return degrees.top_k(named.select("compound", "name", "genes"), "genes", k, ["compound", "name"])
 
 
 def top_compound_names(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:

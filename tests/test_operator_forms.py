@@ -53,3 +53,18 @@ def test_scan_files_from_paths(spark, tmp_path):
     assert [(r.line_no, r.target) for r in tab.collect()] == [(3, "G::2")]
     ws, _ = scan_edges(spark, [str(tmp_path / "edges-0001.tsv")], parse.WHITESPACE)
     assert sorted((r.line_no, r.target) for r in ws.collect()) == [(2, "G::1"), (3, "G::2")]
+
+
+def test_attach_names_modes(spark):
+    import pytest
+    from graphlens.operators.nodes import attach_names
+
+    # Ids and names are made up for the test.
+    counts = spark.createDataFrame([("C::1", 3), ("C::9", 2)], "compound STRING, genes BIGINT")
+    labels = spark.createDataFrame([("C::1", "Alpha"), ("C::1", "Omega")], "id STRING, name STRING")
+    dropped = sorted((r.compound, r.name) for r in attach_names(counts, labels, "compound").collect())
+    assert dropped == [("C::1", "Alpha"), ("C::1", "Omega")]
+    kept = sorted((r.compound, r.name) for r in attach_names(counts, labels, "compound", "default").collect())
+    assert kept == [("C::1", "Alpha"), ("C::1", "Omega"), ("C::9", "")]
+    with pytest.raises(Exception, match="C::9"):
+        attach_names(counts, labels, "compound", "fail").collect()

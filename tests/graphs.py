@@ -64,19 +64,33 @@ HAND_EDGES = [
 ]
 
 
-def write_graph(folder: str, nodes, edges, **tables) -> str:
-    """Writes ``kg_nodes``, ``kg_edges`` and any extra tables (name -> pyarrow.Table)."""
+def write_graph(folder: str, nodes, edges, edge_files: int = 1, **tables) -> str:
+    """Writes ``kg_nodes``, ``kg_edges`` and any extra tables (name -> pyarrow.Table).
+
+    With ``edge_files`` > 1 the edge table is a folder of that many part files, so
+    Spark reads it with several tasks.
+    """
     os.makedirs(folder, exist_ok=True)
     pq.write_table(
         pa.table({k: [n[i] for n in nodes] for i, k in enumerate(("id", "name", "kind"))},
                  schema=pa.schema([("id", pa.string()), ("name", pa.string()), ("kind", pa.string())])),
         os.path.join(folder, "kg_nodes.parquet"),
     )
-    pq.write_table(
-        pa.table({k: [e[i] for e in edges] for i, k in enumerate(("source", "metaedge", "target"))},
-                 schema=pa.schema([("source", pa.string()), ("metaedge", pa.string()), ("target", pa.string())])),
-        os.path.join(folder, "kg_edges.parquet"),
-    )
+    edge_schema = pa.schema([("source", pa.string()), ("metaedge", pa.string()), ("target", pa.string())])
+    if edge_files == 1:
+        parts = {os.path.join(folder, "kg_edges.parquet"): edges}
+    else:
+        os.makedirs(os.path.join(folder, "kg_edges.parquet"), exist_ok=True)
+        parts = {
+            os.path.join(folder, "kg_edges.parquet", f"part-{i:05d}.parquet"): edges[i::edge_files]
+            for i in range(edge_files)
+        }
+    for path, rows in parts.items():
+        pq.write_table(
+            pa.table({k: [e[i] for e in rows] for i, k in enumerate(("source", "metaedge", "target"))},
+                     schema=edge_schema),
+            path,
+        )
     for name, table in tables.items():
         pq.write_table(table, os.path.join(folder, f"{name}.parquet"))
     return folder

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from graphlens.functions.codes import relation_of
 from graphlens.model import PROPERTY_GRAPH_CODES
 from graphlens.operators.edges import links
+from graphlens.operators.hubs import salted_join
 from graphlens.operators.nodes import ids_of_kind
 
 
@@ -25,18 +26,18 @@ class Relationships(NamedTuple):
 
 
 def property_graph(edges: DataFrame, source_names: DataFrame, node_ids: DataFrame,
-                   codes: Sequence[str] = PROPERTY_GRAPH_CODES) -> Relationships:
+                   codes: Sequence[str] = PROPERTY_GRAPH_CODES, hubs: DataFrame | None = None) -> Relationships:
     """Distinct relationships whose endpoints both exist.
 
     ``source_names`` is ``id, name`` (one row per id) and ``node_ids`` every known id.
     Edges with a missing endpoint go to the quarantine with ``missing`` naming the end.
+    ``hubs`` (ids carrying many edges) spreads their rows over several tasks.
     """
     ids = node_ids.select("id").distinct()
     typed = links(edges, codes).select("source", "metaedge", "target")
-    checked = (
-        typed.join(ids.select(F.col("id").alias("source"), F.lit(True).alias("has_source")), "source", "left")
-        .join(ids.select(F.col("id").alias("target"), F.lit(True).alias("has_target")), "target", "left")
-    )
+    has_source = ids.select(F.col("id").alias("source"), F.lit(True).alias("has_source"))
+    has_target = ids.select(F.col("id").alias("target"), F.lit(True).alias("has_target"))
+    checked = salted_join(salted_join(typed, has_source, "source", "left", hubs), has_target, "target", "left", hubs)
     missing = (
         F.when(F.col("has_source").isNull() & F.col("has_target").isNull(), "both")
         .when(F.col("has_source").isNull(), "source")
@@ -47,7 +48,8 @@ def property_graph(edges: DataFrame, source_names: DataFrame, node_ids: DataFram
     kept = checked.where(F.col("missing").isNull()).select(
         "source", relation_of(F.col("metaedge")).alias("relation"), "target"
     ).distinct()
-    rows = kept.join(source_names.select(F.col("id").alias("source"), "name"), "source", "left").select(
+    named = salted_join(kept, source_names.select(F.col("id").alias("source"), "name"), "source", "left", hubs)
+    rows = named.select(
         "source", "relation", "target", F.coalesce(F.col("name"), F.lit("")).alias("name")
     )
     return Relationships(rows, quarantine)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from graphlens.model import OPPOSITE_REGULATION
 from graphlens.operators.edges import links
+from graphlens.operators.hubs import salted_join
 from graphlens.operators.nodes import all_names_of_kind, ids_of_kind
 
 # Every edge type the repurposing pattern reads.
@@ -158,25 +159,26 @@ def edges_sharing_target(left: DataFrame, right: DataFrame) -> DataFrame:
     return left.join(right.select("target").distinct(), "target", "left_semi")
 
 
-def exclude_linked_sources(left: DataFrame, right: DataFrame) -> DataFrame:
+def exclude_linked_sources(left: DataFrame, right: DataFrame, hubs: DataFrame | None = None) -> DataFrame:
     """Rows of ``left`` whose source is the source of no row of ``right``."""
-    return left.join(right.select("source").distinct(), "source", "left_anti")
+    return salted_join(left, right.select("source").distinct(), "source", "left_anti", hubs)
 
 
-def nest_names(df: DataFrame, current_nodes: DataFrame, kind: str = "Compound") -> DataFrame:
+def nest_names(df: DataFrame, current_nodes: DataFrame, kind: str = "Compound",
+               hubs: DataFrame | None = None) -> DataFrame:
     """Adds ``compound_names``: ``[{name}]`` from the source's current row if it has ``kind``, else ``[]``."""
     named = current_nodes.where(F.col("kind") == kind).select(
         F.col("id").alias("source"),
         F.array(F.struct(F.coalesce(F.col("name"), F.lit("")).alias("name"))).alias("compound_names"),
     )
     empty = F.array().cast("array<struct<name:string>>")
-    return df.join(named, "source", "left").withColumn(
+    return salted_join(df, named, "source", "left", hubs).withColumn(
         "compound_names", F.coalesce(F.col("compound_names"), empty)
     )
 
 
 def signature_reversal(edges: DataFrame, current_nodes: DataFrame, compound_code: str = "CuG",
-                       disease_code: str = "DdG") -> DataFrame:
+                       disease_code: str = "DdG", hubs: DataFrame | None = None) -> DataFrame:
     """Compound-gene edges whose gene a disease regulates the other way, from compounds treating nothing.
 
     One row per matching edge row (repeats stay), with the compound's current name.
@@ -184,8 +186,8 @@ def signature_reversal(edges: DataFrame, current_nodes: DataFrame, compound_code
     rows = edges.where((F.col("metaedge") == compound_code) & F.col("target").isNotNull())
     disease_rows = edges.where((F.col("metaedge") == disease_code) & F.col("target").isNotNull())
     treating = edges.where((F.col("metaedge") == "CtD") & F.col("target").isNotNull())
-    kept = exclude_linked_sources(edges_sharing_target(rows, disease_rows), treating)
-    return nest_names(kept.select("source", "target"), current_nodes).select(
+    kept = exclude_linked_sources(edges_sharing_target(rows, disease_rows), treating, hubs)
+    return nest_names(kept.select("source", "target"), current_nodes, hubs=hubs).select(
         "source", "target", "compound_names"
     )
 

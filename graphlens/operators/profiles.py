@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from graphlens.model import PROFILE_CODES, PROFILE_INCOMING, PROFILE_OUTGOING
 from graphlens.operators.edges import orient_edges
+from graphlens.operators.hubs import salted_join
 
 def empty_array() -> Column:
     """A typed empty string array."""
@@ -26,7 +27,8 @@ class Profiles(NamedTuple):
     quarantine: DataFrame
 
 
-def profile_entries(edges: DataFrame, names: DataFrame, diseases: DataFrame | None = None) -> Profiles:
+def profile_entries(edges: DataFrame, names: DataFrame, diseases: DataFrame | None = None,
+                    hubs: DataFrame | None = None) -> Profiles:
     """Long form ``disease, metaedge, name`` of profile edges, plus edges whose neighbour has no name row.
 
     ``names`` is ``id, name``, one row per known node. ``diseases`` (column ``id``)
@@ -36,7 +38,7 @@ def profile_entries(edges: DataFrame, names: DataFrame, diseases: DataFrame | No
     oriented = orient_edges(edges, PROFILE_INCOMING, PROFILE_OUTGOING).withColumnRenamed("entity", "disease")
     if diseases is not None:
         oriented = oriented.join(diseases.select(F.col("id").alias("disease")), "disease", "left_semi")
-    named = oriented.join(names.select(F.col("id").alias("neighbour"), "name"), "neighbour", "left")
+    named = salted_join(oriented, names.select(F.col("id").alias("neighbour"), "name"), "neighbour", "left", hubs)
     entries = named.where(F.col("name").isNotNull()).select("disease", "metaedge", "name")
     quarantine = named.where(F.col("name").isNull()).select(
         "disease", "metaedge", "neighbour", F.lit("neighbour_without_node").alias("reason")
@@ -59,14 +61,15 @@ def attach_sets(diseases: DataFrame, sets: DataFrame, codes: Sequence[str] = PRO
     return joined.select("id", "name", *[F.coalesce(F.col(c), empty_array()).alias(c) for c in codes])
 
 
-def build_profiles(diseases: DataFrame, edges: DataFrame, names: DataFrame, narrow: bool = False) -> Profiles:
+def build_profiles(diseases: DataFrame, edges: DataFrame, names: DataFrame, narrow: bool = False,
+                   hubs: DataFrame | None = None) -> Profiles:
     """Profiles of ``diseases`` (``id, name``) from raw edges and node names.
 
     The quarantine lists every profile edge whose neighbour has no name; with
     ``narrow`` (lookups of a few diseases) edges are cut to those diseases first and
     the quarantine covers only them.
     """
-    entries, quarantine = profile_entries(edges, names, diseases if narrow else None)
+    entries, quarantine = profile_entries(edges, names, diseases if narrow else None, hubs)
     if not narrow:
         entries = entries.join(diseases.select(F.col("id").alias("disease")), "disease", "left_semi")
     return Profiles(attach_sets(diseases, neighbor_sets(entries)), quarantine)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from graphlens.functions.codes import code_letter_kind
 from graphlens.model import CHECKED_CODES, GENE_LINK_CODES, PROFILE_CODES
 from graphlens.operators import degrees, edges as edge_ops, nodes as node_ops
+from graphlens.operators.hubs import hub_ids, salted_join
 from graphlens.plans import sql_parts as sql
 from graphlens.sources.tables import read_edges, read_nodes
 
@@ -58,13 +59,22 @@ def _current_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
     return node_ops.latest_nodes(read_nodes(spark, data_dir, with_position=True)).select("id", "kind")
 
 
+def _with_end_kinds(triples: DataFrame, kinds: DataFrame, hubs: DataFrame) -> DataFrame:
+    """Adds the current kind of both ends; hub ids are spread over several tasks."""
+    with_source = salted_join(
+        triples, kinds.select(F.col("id").alias("source"), F.col("kind").alias("source_kind")), "source", "left", hubs
+    )
+    return salted_join(
+        with_source, kinds.select(F.col("id").alias("target"), F.col("kind").alias("target_kind")), "target", "left",
+        hubs,
+    )
+
+
 def metagraph_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct edges per type and current endpoint kinds (null for an unknown id)."""
     kinds = _current_kinds(spark, data_dir)
-    triples = edge_ops.links(read_edges(spark, data_dir))
-    typed = triples.join(
-        kinds.select(F.col("id").alias("source"), F.col("kind").alias("source_kind")), "source", "left"
-    ).join(kinds.select(F.col("id").alias("target"), F.col("kind").alias("target_kind")), "target", "left")
+    edges = read_edges(spark, data_dir)
+    typed = _with_end_kinds(edge_ops.links(edges), kinds, hub_ids(edges))
     return typed.groupBy("metaedge", "source_kind", "target_kind").agg(F.count(F.lit(1)).alias("edges"))
 
 
@@ -102,12 +112,15 @@ def metaedge_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def dangling_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct edges whose source or target (null included) names no node."""
     ids = read_nodes(spark, data_dir).select("id").distinct()
-    triples = read_edges(spark, data_dir).groupBy("source", "metaedge", "target").agg(
-        F.count(F.lit(1)).alias("rows")
+    edges = read_edges(spark, data_dir)
+    hubs = hub_ids(edges)
+    triples = edges.groupBy("source", "metaedge", "target").agg(F.count(F.lit(1)).alias("rows"))
+    with_source = salted_join(
+        triples, ids.select(F.col("id").alias("source"), F.lit(True).alias("s_ok")), "source", "left", hubs
+    )
+    flagged = salted_join(
+        with_source, ids.select(F.col("id").alias("target"), F.lit(True).alias("t_ok")), "target", "left", hubs
     )
-    flagged = triples.join(
-        ids.select(F.col("id").alias("source"), F.lit(True).alias("s_ok")), "source", "left"
-    ).join(ids.select(F.col("id").alias("target"), F.lit(True).alias("t_ok")), "target", "left")
     missing = (
         F.when(F.col("s_ok").isNull() & F.col("t_ok").isNull(), "both")
         .when(F.col("s_ok").isNull(), "source")
@@ -121,10 +134,9 @@ def dangling_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 def edge_kind_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed edges whose endpoint kinds differ from the kinds the code's letters name."""
     kinds = _current_kinds(spark, data_dir)
-    triples = edge_ops.filter_edges(read_edges(spark, data_dir), CHECKED_CODES).distinct()
-    typed = triples.join(
-        kinds.select(F.col("id").alias("source"), F.col("kind").alias("source_kind")), "source", "left"
-    ).join(kinds.select(F.col("id").alias("target"), F.col("kind").alias("target_kind")), "target", "left")
+    edges = read_edges(spark, data_dir)
+    triples = edge_ops.filter_edges(edges, CHECKED_CODES).distinct()
+    typed = _with_end_kinds(triples, kinds, hub_ids(edges))
     want_source = code_letter_kind(F.substring("metaedge", 1, 1))
     want_target = code_letter_kind(F.substring(F.col("metaedge"), -1, 1))
     bad = (
@@ -141,14 +153,15 @@ def disease_neighbours_all_types(spark: SparkSession, data_dir: str) -> DataFram
     nodes = read_nodes(spark, data_dir, with_position=True)
     diseases = node_ops.ids_of_kind(nodes, "Disease").withColumnRenamed("id", "disease_id")
     names = node_ops.node_names(node_ops.latest_nodes(nodes)).withColumnRenamed("id", "neighbour")
-    rows = read_edges(spark, data_dir).where(F.col("target").isNotNull())
+    edges = read_edges(spark, data_dir)
+    rows = edges.where(F.col("target").isNotNull())
     out = rows.select(F.col("source").alias("disease_id"), "metaedge", F.lit("out").alias("direction"),
                       F.col("target").alias("neighbour"))
     inward = rows.select(F.col("target").alias("disease_id"), "metaedge", F.lit("in").alias("direction"),
                          F.col("source").alias("neighbour"))
     hops = out.unionByName(inward).join(diseases, "disease_id", "left_semi").distinct()
     return (
-        hops.join(names, "neighbour")
+        salted_join(hops, names, "neighbour", "inner", hub_ids(edges))
         .groupBy("disease_id", "metaedge", "direction")
         .agg(F.count(F.lit(1)).alias("neighbour_ids"), F.array_sort(F.collect_set("name")).alias("neighbours"))
     )

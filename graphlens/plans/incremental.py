@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from graphlens import session
 from graphlens.model import PROFILE_CODES, PROFILE_INCOMING, PROFILE_OUTGOING
 from graphlens.operators import merge, nodes as node_ops
+from graphlens.operators.hubs import hub_ids
 from graphlens.plans import sql_parts as sql
 from graphlens.operators.profiles import empty_array, merge_entries, profile_entries
 from graphlens.plans.profiles import disease_profiles
@@ -63,7 +64,8 @@ def merge_profiles(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Folds every edge change into the disease profiles; stores the snapshot and the quarantine."""
     out_dir = out_dir or session.new_output_dir(spark, "merged_profiles")
     profiles, names = _profiles_and_names(spark, data_dir)
-    entries, quarantine = profile_entries(read_edge_updates(spark, data_dir), names)
+    updates = read_edge_updates(spark, data_dir)
+    entries, quarantine = profile_entries(updates, names, hubs=hub_ids(updates))
     quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     return session.materialize(merge_entries(profiles, entries).sortWithinPartitions("id"), f"{out_dir}/profiles")
 

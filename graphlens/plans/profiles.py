@@ -17,6 +17,7 @@ from graphlens import session
 from graphlens.functions.ids import MALFORMED, MISSING, NOT_FOUND, OK, normalize_id, request_shape
 from graphlens.model import PROFILE_CODES, PROFILE_INCOMING, PROFILE_OUTGOING
 from graphlens.operators import nodes as node_ops
+from graphlens.operators.hubs import hub_ids
 from graphlens.plans import sql_parts as sql
 from graphlens.operators.profiles import (
     Profiles,
@@ -45,7 +46,9 @@ def disease_profiles(nodes: DataFrame, edges: DataFrame, wanted: DataFrame | Non
     diseases = node_ops.ids_of_kind(nodes, "Disease")
     if wanted is not None:
         diseases = diseases.join(wanted.select("id").distinct(), "id", "left_semi")
-    return build_profiles(diseases.join(names, "id"), edges, names, narrow=wanted is not None)
+    if wanted is not None:
+        return build_profiles(diseases.join(names, "id"), edges, names, narrow=True)
+    return build_profiles(diseases.join(names, "id"), edges, names, hubs=hub_ids(edges))
 
 
 def fail_if_quarantined(quarantine: DataFrame, column: str = "neighbour") -> None:
@@ -162,7 +165,7 @@ def disease_store_from_lines(node_lines: DataFrame, edge_lines: DataFrame, out_d
     current = write_nodes_by_kind(parse.latest_line_per_id(nodes), f"{out_dir}/nodes_by_kind")
     names = node_ops.node_names(current)
     diseases = current.where(F.col("kind") == "Disease").select("id", F.coalesce("name", F.lit("")).alias("name"))
-    rows, edge_quarantine = build_profiles(diseases, edges, names)
+    rows, edge_quarantine = build_profiles(diseases, edges, names, hubs=hub_ids(edges))
     if strict:
         fail_if_quarantined(edge_quarantine)
     node_bad.unionByName(edge_bad).write.mode("overwrite").parquet(f"{out_dir}/quarantined_lines")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from graphlens import session
 from graphlens.operators import graph, nodes as node_ops, paths
+from graphlens.operators.hubs import hub_ids
 from graphlens.plans import sql_parts as sql
 from graphlens.plans.profiles import fail_if_quarantined
 from graphlens.sources import lines as parse
@@ -19,7 +20,7 @@ from graphlens.sources.text_files import read_text_lines
 def relationships(nodes: DataFrame, edges: DataFrame) -> graph.Relationships:
     """Relationships of a node table with positions; names from each source's first row."""
     first_names = node_ops.node_names(node_ops.earliest_nodes(nodes))
-    return graph.property_graph(edges, first_names, nodes)
+    return graph.property_graph(edges, first_names, nodes, hubs=hub_ids(edges))
 
 
 def build_property_graph(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -68,7 +69,7 @@ def property_graph_from_lines(node_lines: DataFrame, edge_lines: DataFrame, out_
     )
     graph.property_graph_nodes(nodes).write.mode("overwrite").partitionBy("kind").parquet(f"{out_dir}/nodes")
     first_names = node_ops.node_names(parse.first_line_per_id(nodes))
-    rows, quarantine = graph.property_graph(edges, first_names, nodes)
+    rows, quarantine = graph.property_graph(edges, first_names, nodes, hubs=hub_ids(edges))
     node_bad.unionByName(edge_bad).write.mode("overwrite").parquet(f"{out_dir}/quarantined_lines")
     quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantined_edges")
     return session.materialize(rows, f"{out_dir}/relationships")
@@ -84,13 +85,15 @@ def property_graph_from_files(spark: SparkSession, node_paths: Sequence[str], ed
 def signature_reversal(spark: SparkSession, data_dir: str) -> DataFrame:
     """``CuG`` edges whose gene some disease downregulates, from compounds treating nothing."""
     current = node_ops.latest_nodes(read_nodes(spark, data_dir, with_position=True))
-    return paths.signature_reversal(read_edges(spark, data_dir), current, "CuG", "DdG")
+    edges = read_edges(spark, data_dir)
+    return paths.signature_reversal(edges, current, "CuG", "DdG", hub_ids(edges))
 
 
 def signature_reversal_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
     """``CdG`` edges whose gene some disease upregulates, from compounds treating nothing."""
     current = node_ops.latest_nodes(read_nodes(spark, data_dir, with_position=True))
-    return paths.signature_reversal(read_edges(spark, data_dir), current, "CdG", "DuG")
+    edges = read_edges(spark, data_dir)
+    return paths.signature_reversal(edges, current, "CdG", "DuG", hub_ids(edges))
 
 
 # Reference statements of the same results, as plain SQL over the tables (see sql_parts).

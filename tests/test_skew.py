@@ -57,6 +57,7 @@ def split_skew(spark):
         "spark.sql.shuffle.partitions": "16",
         "spark.sql.files.maxPartitionBytes": "4k",
         "spark.sql.files.openCostInBytes": "4k",
+        "spark.graphlens.hub.rows": "300",
     }
     previous = {k: spark.conf.get(k, None) for k in settings}
     for k, v in settings.items():
@@ -79,9 +80,20 @@ CASES = [
     (graph_stats.node_degrees, graph_stats.NODE_DEGREES_SQL),
     (graph_stats.metagraph_counts, graph_stats.METAGRAPH_COUNTS_SQL),
     (property_graph.signature_reversal, property_graph.SIGNATURE_REVERSAL_SQL),
+    (property_graph.build_property_graph, property_graph.PROPERTY_GRAPH_SQL),
+    (graph_stats.edge_kind_mismatches, graph_stats.EDGE_KIND_MISMATCHES_SQL),
+    (graph_stats.dangling_edges, graph_stats.DANGLING_EDGES_SQL),
+    (graph_stats.disease_neighbours_all_types, graph_stats.DISEASE_NEIGHBOURS_SQL),
 ]
 
 
+def test_hub_threshold_finds_the_hub(spark, skewed, split_skew):
+    from graphlens.operators.hubs import hub_ids
+    from graphlens.sources.tables import read_edges
+
+    assert "Compound::C0" in {r.id for r in hub_ids(read_edges(spark, skewed)).collect()}
+
+
 def test_hub_compound_holds_a_third(skewed):
     nodes, edges = skewed_graph()
     assert sum(e[0] == "Compound::C0" for e in edges) >= len(edges) / 3

@@ -104,7 +104,7 @@ def namesakes(current: DataFrame, kind: str = "Compound") -> DataFrame:
 
 
 def node_labels(nodes: DataFrame, first_token: bool = False) -> DataFrame:
-    """``id, name``; with ``first_token`` only the name's first word, as the original ranking printed it."""
+    """``id, name``; with ``first_token`` only the name's first word, as short ranking labels."""
     from graphlens.functions.text import first_word
 
     name = first_word(F.col("name")) if first_token else name_or_empty()

@@ -25,7 +25,7 @@ def scan_edges(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 
 
 def scan_edges_whitespace(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Parses edge lines split on runs of white space, as the original scripts did.
+    """Parses edge lines split on runs of white space, so space-separated lines parse too.
 
     Lines with fewer than three tokens are stored in the quarantine with their file
     and line number, beside the parsed rows.
@@ -45,7 +45,7 @@ def scan_nodes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 
 
 def scan_nodes_whitespace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parses node lines as the original loaders did: first token id, last kind, the rest the name."""
+    """Parses node lines split on white space: first token id, last kind, the rest the name."""
     return parse.parse_node_lines(_scan(spark, data_dir, "nodes-"), parse.WHITESPACE).rows
 
 
@@ -62,7 +62,7 @@ def write_nodes_by_kind(spark: SparkSession, data_dir: str, out_dir: str | None
     return store_by_kind(named, out_dir)
 
 
-# Reference statements of the same results, as plain SQL over the tables.
+# Plain-SQL restatements of the same results over the tables.
 _BODY = r"""
 body AS (
   SELECT file, line_no, line, regexp_replace(line, '\r$', '') AS text FROM kg_lines

@@ -168,7 +168,7 @@ def disease_neighbours_all_types(spark: SparkSession, data_dir: str) -> DataFram
 
 
 
-# Reference statements of the same results, as plain SQL over the tables (see sql_parts).
+# Plain-SQL restatements of the same results over the tables (see sql_parts).
 FILTER_EDGES_BY_TYPE_SQL = f"SELECT source, metaedge, target FROM kg_edges WHERE metaedge IN {sql.PROFILE_ALL}"
 
 DISTINCT_COMPOUND_GENE_PAIRS_SQL = f"""

@@ -148,7 +148,7 @@ def edge_growth_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# Reference statements of the same results, as plain SQL over the tables (see sql_parts).
+# Plain-SQL restatements of the same results over the tables (see sql_parts).
 MERGED_NODES_SQL = """
 SELECT DISTINCT kind, id, coalesce(name, '') AS name FROM (
   SELECT kind, id, name FROM kg_nodes UNION ALL SELECT kind, id, name FROM node_updates)"""

@@ -150,7 +150,7 @@ def disease_store_from_lines(node_lines: DataFrame, edge_lines: DataFrame, out_d
                              strict: bool = False) -> DataFrame:
     """The whole profile-store load over raw node and edge lines.
 
-    Lines split on white space as the original loaders did; the last node line of an
+    Lines split on white space; the last node line of an
     id wins (by file name, then line number). Nodes are stored split by kind, then
     one profile per disease. Short lines and edges whose neighbour has no node line
     are quarantined, or fail the load when ``strict``.
@@ -181,7 +181,7 @@ def disease_store_from_files(spark: SparkSession, node_paths: Sequence[str], edg
                                     out_dir, strict)
 
 
-# Reference statements of the same results, as plain SQL over the tables (see sql_parts).
+# Plain-SQL restatements of the same results over the tables (see sql_parts).
 DISEASE_PROFILES_SQL = f"""
 WITH profile_edges AS (SELECT * FROM kg_edges), {sql.PROFILES}
 SELECT id, name, CtD, CpD, DaG, DlA FROM profiles"""

@@ -55,7 +55,7 @@ def property_graph_nodes(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def property_graph_from_lines(node_lines: DataFrame, edge_lines: DataFrame, out_dir: str) -> DataFrame:
-    """The whole graph load over raw lines, split on white space as the original loaders did.
+    """The whole graph load over raw lines, split on white space.
 
     Stores distinct ``(kind, id, name)`` nodes and the relationship table; edges with a
     missing endpoint and short lines are quarantined.
@@ -96,7 +96,7 @@ def signature_reversal_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
     return paths.signature_reversal(edges, current, "CdG", "DuG", hub_ids(edges))
 
 
-# Reference statements of the same results, as plain SQL over the tables (see sql_parts).
+# Plain-SQL restatements of the same results over the tables (see sql_parts).
 _RELATIONSHIPS = f"""
 {sql.NODE_ROWS},
 rel AS (

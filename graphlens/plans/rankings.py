@@ -95,15 +95,15 @@ def rankings_from_lines(node_lines: DataFrame, edge_lines: DataFrame, out_dir: s
     else:
         labels = nodes.select("id", "label")
 
-    q1 = degrees.compound_association_counts(edges, k)
-    q2 = degrees.disease_drug_histogram(edges, k)
-    q3 = named_gene_ranking(degrees.gene_counts(edges), labels, keep_unknown, k)
+    most_genes = degrees.compound_association_counts(edges, k)
+    drug_counts = degrees.disease_drug_histogram(edges, k)
+    named = named_gene_ranking(degrees.gene_counts(edges), labels, keep_unknown, k)
     answers = {
-        "question1": _ranked(q1, 1, [F.desc("genes"), "compound"], F.col("compound"), F.col("genes"),
+        "question1": _ranked(most_genes, 1, [F.desc("genes"), "compound"], F.col("compound"), F.col("genes"),
                              F.col("diseases")),
-        "question2": _ranked(q2, 2, [F.desc("disease_count"), "drug_count"], F.col("drug_count"),
+        "question2": _ranked(drug_counts, 2, [F.desc("disease_count"), "drug_count"], F.col("drug_count"),
                              F.col("disease_count"), F.lit(None)),
-        "question3": _ranked(q3, 3, [F.desc("genes"), "compound", "name"], F.col("name"), F.col("genes"),
+        "question3": _ranked(named, 3, [F.desc("genes"), "compound", "name"], F.col("name"), F.col("genes"),
                              F.lit(None)),
     }
     stored = []
@@ -123,7 +123,7 @@ def rankings_from_files(spark: SparkSession, node_paths: Sequence[str], edge_pat
                                out_dir, keep_unknown, k)
 
 
-# Reference statements of the same results, as plain SQL over the tables (see sql_parts).
+# Plain-SQL restatements of the same results over the tables (see sql_parts).
 COMPOUND_ASSOCIATION_TOP5_SQL = """
 WITH e AS (SELECT DISTINCT source, metaedge, target FROM kg_edges
            WHERE target IS NOT NULL AND metaedge IN ('CbG', 'CuG', 'CdG', 'CtD', 'CpD'))
@@ -179,19 +179,19 @@ node_lines AS (SELECT file, line_no, f[1] AS id, f[2] AS label FROM tokens
 {labels},
 e AS (SELECT DISTINCT source, metaedge, target FROM edge_rows
       WHERE metaedge IN ('CbG', 'CuG', 'CdG', 'CtD', 'CpD')),
-q1 AS (SELECT source AS compound,
+most_genes AS (SELECT source AS compound,
          count(DISTINCT target) FILTER (WHERE metaedge IN ('CbG', 'CuG', 'CdG')) AS genes,
          count(DISTINCT target) FILTER (WHERE metaedge IN ('CtD', 'CpD')) AS diseases
        FROM e GROUP BY source),
 d AS (SELECT target, count(DISTINCT source) AS drugs FROM e WHERE metaedge IN ('CtD', 'CpD') GROUP BY target),
-q2 AS (SELECT drugs AS drug_count, count(*) AS disease_count FROM d GROUP BY drugs),
+drug_counts AS (SELECT drugs AS drug_count, count(*) AS disease_count FROM d GROUP BY drugs),
 g AS (SELECT source, count(DISTINCT target) AS genes FROM e WHERE metaedge IN ('CbG', 'CuG', 'CdG') GROUP BY source),
-q3 AS (SELECT g.source, coalesce(l.label, '') AS label, g.genes FROM g {join} labels l ON l.id = g.source),
+named AS (SELECT g.source, coalesce(l.label, '') AS label, g.genes FROM g {join} labels l ON l.id = g.source),
 r1 AS (SELECT 1 AS question, row_number() OVER (ORDER BY genes DESC, compound) AS rank,
-              compound AS label, genes AS n1, diseases AS n2 FROM q1),
+              compound AS label, genes AS n1, diseases AS n2 FROM most_genes),
 r2 AS (SELECT 2, row_number() OVER (ORDER BY disease_count DESC, drug_count),
-              CAST(drug_count AS VARCHAR), disease_count, NULL FROM q2),
-r3 AS (SELECT 3, row_number() OVER (ORDER BY genes DESC, source, label), label, genes, NULL FROM q3)
+              CAST(drug_count AS VARCHAR), disease_count, NULL FROM drug_counts),
+r3 AS (SELECT 3, row_number() OVER (ORDER BY genes DESC, source, label), label, genes, NULL FROM named)
 SELECT CAST(question AS INTEGER) AS question, CAST(rank AS INTEGER) AS rank, label,
        CAST(n1 AS BIGINT) AS n1, CAST(n2 AS BIGINT) AS n2
 FROM (SELECT * FROM r1 UNION ALL SELECT * FROM r2 UNION ALL SELECT * FROM r3) WHERE rank <= 5"""

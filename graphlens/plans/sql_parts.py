@@ -1,6 +1,6 @@
-"""Shared SQL fragments for the reference statements kept beside each job.
+"""Shared SQL fragments for the plain-SQL restatements kept beside each job.
 
-The reference statements restate a job's result in plain SQL over the same tables,
+The restatements give a job's result in plain SQL over the same tables,
 registered as views under their table names; they are run by a second engine as an
 independent check of the Spark plans. Row position ("table order") is the scan
 order, numbered with ``row_number() OVER ()``.

@@ -5,8 +5,8 @@ stored copy of delivered files). Line 1 of each file is a header. A line that is
 once one trailing carriage return is removed is skipped. Two splitting modes:
 
 * ``tab``: fields are split on tab characters only and kept exactly as written.
-* ``whitespace``: tokens are runs of non-space characters, as the original loaders
-  split them. A node line's first token is the id, its last the kind, and the tokens
+* ``whitespace``: tokens are runs of non-space characters, for files whose
+  separators were rewritten as spaces. A node line's first token is the id, its last the kind, and the tokens
   between, joined by single spaces, the name.
 
 Parsing tags every line ``ok`` or with the reason it is quarantined, so one bad line
@@ -87,7 +87,7 @@ def tag_node_lines(lines: DataFrame, mode: str = TAB, skip_header: bool = True)
     """Every body line with ``id, name, kind`` and a status.
 
     Tab mode needs three fields. Whitespace mode needs one token, which is then both
-    id and kind with an empty name, as the original loaders read it.
+    id and kind with an empty name.
     """
     if mode == TAB:
         need, name, kind = 3, F.get("f", 1), F.get("f", 2)

@@ -229,3 +229,32 @@ def match_path(nodes: DataFrame, edges: DataFrame, start_kind: str | None, hops:
         else:
             current = current.join(step, here)
     return current.distinct()
+
+
+def treatment_gene_support(edges: DataFrame, compound_codes=("CbG", "CuG", "CdG"),
+                           disease_codes=("DaG", "DuG", "DdG")) -> DataFrame:
+    """Per known ``CtD`` or ``CpD`` pair, the genes the compound and the disease both link to.
+
+    Only existing treatment edges are examined, so the work grows with those edges and
+    the compounds' gene lists, never with all compound-disease pairs.
+    """
+    treated = links(edges, ["CtD", "CpD"]).select(
+        F.col("source").alias("compound_id"), F.col("target").alias("disease_id"),
+        F.when(F.col("metaedge") == "CtD", F.lit("treats")).otherwise(F.lit("palliates")).alias("relation"),
+    )
+    compound_genes = links(edges, list(compound_codes)).select(
+        F.col("source").alias("compound_id"), F.col("target").alias("gene")
+    ).distinct()
+    disease_genes = links(edges, list(disease_codes)).select(
+        F.col("source").alias("disease_id"), F.col("target").alias("gene")
+    ).distinct()
+    shared = (
+        treated.select("compound_id", "disease_id").distinct()
+        .join(compound_genes, "compound_id")
+        .join(disease_genes, ["disease_id", "gene"], "left_semi")
+        .groupBy("compound_id", "disease_id")
+        .agg(F.count(F.lit(1)).alias("shared_genes"))
+    )
+    return treated.join(shared, ["compound_id", "disease_id"], "left").select(
+        "compound_id", "disease_id", "relation", F.coalesce(F.col("shared_genes"), F.lit(0)).alias("shared_genes")
+    )

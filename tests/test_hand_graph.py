@@ -132,3 +132,14 @@ def test_empty_edge_table(spark, tmp_path):
     assert rankings.disease_drug_histogram(spark, folder).count() == 0
     rows = profiles.build_disease_profiles(spark, folder, str(tmp_path / "out")).collect()
     assert len(rows) == 3 and all(r.CtD == [] and r.DlA == [] for r in rows)
+
+
+def test_treatment_gene_support(spark, hand):
+    rows = {(r.compound_id, r.disease_id, r.relation): r.shared_genes
+            for r in candidates.treatment_gene_support(spark, hand).collect()}
+    assert rows[("Compound::C1", "Disease::DOID:1", "treats")] == 2
+    assert rows[("Compound::C1", "Disease::DOID:1", "palliates")] == 2
+    assert rows[("Compound::C2", "Disease::DOID:1", "palliates")] == 1
+    assert rows[("Compound::C3", "Disease::DOID:2", "treats")] == 1
+    assert rows[("Compound::C5", "Disease::DOID:1", "treats")] == 0
+    assert len(rows) == 8

@@ -212,10 +212,7 @@ def match_path(nodes: DataFrame, edges: DataFrame, start_kind: str | None, hops:
     nodes filtered by kind (semi-joins) before they join, so repeated rows never
     multiply paths.
     """
-    first = "n0"
     current = None
-    if start_kind is not None:
-        current = _kind_ids(nodes, start_kind, first)
     for i, hop in enumerate(hops):
         here, there = f"n{i}", f"n{i + 1}"
         ends = ("source", "target") if hop.forward else ("target", "source")
@@ -223,9 +220,9 @@ def match_path(nodes: DataFrame, edges: DataFrame, start_kind: str | None, hops:
         if hop.kind is not None:
             step = step.join(_kind_ids(nodes, hop.kind, there), there, "left_semi")
         if current is None:
+            if start_kind is not None:
+                step = step.join(_kind_ids(nodes, start_kind, here), here, "left_semi")
             current = step
-        elif i == 0:
-            current = step.join(current, here, "left_semi")
         else:
             current = current.join(step, here)
     return current.distinct()

@@ -32,6 +32,18 @@ def hub_ids(edges: DataFrame, min_rows: int | None = None) -> DataFrame:
     return ends.groupBy("id").agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") >= min_rows).select("id")
 
 
+def hot_keys(rows: DataFrame, key: str, min_rows: int | None = None) -> DataFrame:
+    """Values of ``key`` on at least ``min_rows`` rows, as column ``id`` (at most ``rows / min_rows``)."""
+    min_rows = min_rows or hub_rows(rows.sparkSession)
+    return (
+        rows.where(F.col(key).isNotNull())
+        .groupBy(F.col(key).alias("id"))
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .where(F.col("rows") >= min_rows)
+        .select("id")
+    )
+
+
 def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner",
                 hubs: DataFrame | None = None, salts: int = SALTS) -> DataFrame:
     """``rows.join(table, key, how)`` with hub keys spread over ``salts`` tasks.

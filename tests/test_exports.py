@@ -49,3 +49,18 @@ def test_request_answers(spark, odd, out_dir):
         else:
             assert got.answer is None
     assert glob.glob(os.path.join(out_dir, "json", "*.json"))
+
+
+def test_popular_diseases_salted(spark, odd, out_dir):
+    previous = spark.conf.get("spark.graphlens.hub.rows", None)
+    spark.conf.set("spark.graphlens.hub.rows", "20")
+    try:
+        from tests.compare import assert_same
+
+        assert_same(profiles.disease_profile_lookup(spark, odd), odd, profiles.PROFILE_REQUEST_ANSWERS_SQL)
+        test_request_answers(spark, odd, out_dir)
+    finally:
+        if previous is None:
+            spark.conf.unset("spark.graphlens.hub.rows")
+        else:
+            spark.conf.set("spark.graphlens.hub.rows", previous)

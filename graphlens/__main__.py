@@ -1,4 +1,4 @@
-"""Command-line runner: ``spark-submit -m graphlens <job> <data_dir> <out_dir> [--format F]``.
+"""Command-line runner: ``python -m graphlens <job> <data_dir> <out_dir> [--format F]``.
 
 Runs one job over the graph tables in ``data_dir`` and writes its result to
 ``out_dir`` (Parquet by default, or JSON lines). ``--list`` prints the job names.

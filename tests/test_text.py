@@ -78,3 +78,37 @@ def test_text_lines_numbered_across_splits(spark, tmp_path):
     assert got[1] == "source\tmetaedge\ttarget"
     assert got[2] == body[0] and got[5001] == body[-1] and got[5002] == ""
     assert all(got[i + 2] == body[i] for i in range(len(body)))
+
+
+def test_text_lines_of_files_packed_into_one_task(spark, tmp_path):
+    paths = []
+    for i in range(3):
+        path = tmp_path / f"nodes-{i:04d}.tsv"
+        path.write_text("".join(f"N::{i}-{j}\tname {j}\tGene\n" for j in range(1, 4 + i)))
+        paths.append(str(path))
+    lines = read_text_lines(spark, paths)
+    assert lines.rdd.getNumPartitions() == 1
+    got = sorted((r.file.split("/")[-1], r.line_no, r.line) for r in lines.collect())
+    want = sorted((f"nodes-{i:04d}.tsv", j, f"N::{i}-{j}\tname {j}\tGene") for i in range(3) for j in range(1, 4 + i))
+    assert got == want
+
+
+def test_rankings_from_files_last_node_line_wins_across_files(spark, tmp_path):
+    from graphlens.plans.rankings import rankings_from_files
+
+    # Files are made up for the test: C::1 is renamed in the later node file.
+    (tmp_path / "nodes-0000.tsv").write_text("id\tname\tkind\nC::1\tOld name\tCompound\nC::2\tBeta\tCompound\n")
+    (tmp_path / "nodes-0001.tsv").write_text("id\tname\tkind\nC::1\tNew name\tCompound\n")
+    (tmp_path / "edges-0000.tsv").write_text(
+        "source\tmetaedge\ttarget\nC::1\tCuG\tG::1\nC::1\tCbG\tG::2\nC::2 CdG G::1\nC::9\tCuG\tG::1\nshort\n"
+    )
+    nodes = [str(tmp_path / "nodes-0000.tsv"), str(tmp_path / "nodes-0001.tsv")]
+    edges = [str(tmp_path / "edges-0000.tsv")]
+    kept = rankings_from_files(spark, nodes, edges, str(tmp_path / "out1"), keep_unknown=True)
+    q3 = [(r.rank, r.label, r.n1) for r in kept.where("question = 3").orderBy("rank").collect()]
+    assert q3 == [(1, "New", 2), (2, "Beta", 1), (3, "", 1)]
+    dropped = rankings_from_files(spark, nodes, edges, str(tmp_path / "out2"))
+    q3 = [(r.rank, r.label, r.n1) for r in dropped.where("question = 3").orderBy("rank").collect()]
+    assert q3 == [(1, "New", 2), (2, "Old", 2), (3, "Beta", 1)]
+    quarantined = spark.read.parquet(str(tmp_path / "out1" / "quarantine")).collect()
+    assert [(r.file.split("/")[-1], r.line_no) for r in quarantined] == [("edges-0000.tsv", 6)]

@@ -21,6 +21,7 @@ from graphlens.streaming.common import (
     epoch_writer,
     read_deliveries,
     run_to_end,
+    state_partitions,
     trigger_options,
 )
 
@@ -78,9 +79,12 @@ def start_edge_ingest(spark: SparkSession, paths: StreamPaths, files_per_trigger
     return [ingest, quarantine]
 
 
-def ingest_edges(spark: SparkSession, paths: StreamPaths, files_per_trigger: int | None = None) -> DataFrame:
+def ingest_edges(spark: SparkSession, paths: StreamPaths, files_per_trigger: int | None = None,
+                 partitions: int | None = None) -> DataFrame:
     """Runs the ingest over everything delivered so far and returns the edge table."""
-    run_to_end(start_edge_ingest(spark, paths, files_per_trigger))
+    with state_partitions(spark, partitions):
+        queries = start_edge_ingest(spark, paths, files_per_trigger)
+    run_to_end(queries)
     return read_edge_table(spark, paths.table)
 
 

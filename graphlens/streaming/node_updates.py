@@ -18,6 +18,7 @@ from graphlens.streaming.common import (
     epoch_writer,
     read_deliveries,
     run_to_end,
+    state_partitions,
     trigger_options,
 )
 
@@ -53,7 +54,10 @@ def read_node_table(spark: SparkSession, table: str) -> DataFrame:
     return latest_changes(rows).select("id", "name", "kind", "changed_at", "update_id")
 
 
-def apply_node_updates(spark: SparkSession, paths: StreamPaths, files_per_trigger: int | None = None) -> DataFrame:
+def apply_node_updates(spark: SparkSession, paths: StreamPaths, files_per_trigger: int | None = None,
+                       partitions: int | None = None) -> DataFrame:
     """Runs the stream over everything delivered so far and returns the current node table."""
-    run_to_end([start_node_updates(spark, paths, files_per_trigger)])
+    with state_partitions(spark, partitions):
+        query = start_node_updates(spark, paths, files_per_trigger)
+    run_to_end([query])
     return read_node_table(spark, paths.table)

@@ -22,6 +22,7 @@ from graphlens.streaming.common import (
     StreamPaths,
     read_deliveries,
     run_to_end,
+    state_partitions,
     trigger_options,
 )
 
@@ -99,7 +100,9 @@ def read_profile_table(spark: SparkSession, base_profiles: DataFrame, table: str
 
 
 def fold_profile_updates(spark: SparkSession, paths: StreamPaths, base_profiles: DataFrame, names: DataFrame,
-                         files_per_trigger: int | None = None) -> DataFrame:
+                         files_per_trigger: int | None = None, partitions: int | None = None) -> DataFrame:
     """Runs the fold over everything delivered so far and returns the current profiles."""
-    run_to_end(start_profile_updates(spark, paths, base_profiles, names, files_per_trigger))
+    with state_partitions(spark, partitions):
+        queries = start_profile_updates(spark, paths, base_profiles, names, files_per_trigger)
+    run_to_end(queries)
     return read_profile_table(spark, base_profiles, paths.table)

@@ -229,3 +229,7 @@ SELECT d.id, d.name,
   coalesce(list_sort(list(DISTINCT x.name) FILTER (WHERE x.metaedge = 'DaG')), []::VARCHAR[]) AS DaG,
   coalesce(list_sort(list(DISTINCT x.name) FILTER (WHERE x.metaedge = 'DlA')), []::VARCHAR[]) AS DlA
 FROM latest d LEFT JOIN named x ON x.disease = d.id WHERE d.kind = 'Disease' GROUP BY d.id, d.name"""
+
+PROFILE_DOCUMENTS_SQL = f"""
+WITH profile_edges AS (SELECT * FROM kg_edges), {sql.PROFILES}
+SELECT id, {sql.profile_json()} AS document FROM profiles"""

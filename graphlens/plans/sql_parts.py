@@ -95,3 +95,17 @@ validated AS (
          coalesce(shape, CASE WHEN disease_id IN (SELECT id FROM kg_nodes WHERE kind = 'Disease')
                               THEN 'ok' ELSE 'not_found' END) AS status
   FROM checked)"""
+
+
+def profile_json(alias: str = "") -> str:
+    """SQL of a profile's JSON document: ``_id``, ``name`` and each non-empty array."""
+    p = f"{alias}." if alias else ""
+    parts = [f"\'{{\"_id\":\' || to_json({p}id) || \',\"name\":\' || to_json({p}name)"]
+    for code in ("CtD", "CpD", "DaG", "DlA"):
+        parts.append(f"CASE WHEN len({p}{code}) > 0 THEN \',\"{code}\":\' || to_json({p}{code}) ELSE \'\' END")
+    return " || ".join(parts) + " || \'}\'"
+
+
+def candidates_json(column: str) -> str:
+    """SQL of ``{"result": [...]}`` for a list column."""
+    return f"\'{{\"result\":\' || to_json({column}) || \'}}\'"

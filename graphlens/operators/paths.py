@@ -1,4 +1,5 @@
-"""Multi-hop patterns over the graph: repurposing candidates and signature reversal.
+"""Multi-hop patterns over the graph: repurposing candidates, typed path matching,
+signature reversal and the gene support of known treatments.
 
 A compound c is a repurposing candidate for a disease d when d localizes in an
 anatomy a (``DlA``) that regulates a gene g one way while c regulates g the other
@@ -36,7 +37,9 @@ def pattern_links(edges: DataFrame, codes) -> DataFrame:
     All codes of the pattern are reduced in one aggregate, and each hop selects its
     codes from the aggregate's output column ``code``. The aggregate is identical in
     every hop, so one query scans and shuffles the edge table once and every hop
-    reads that shuffle (the filter cannot move below the aggregate and split it).
+    reads that shuffle (the filter cannot move below the aggregate and split it). The
+    code travels as its position in the code list, a number, so the aggregate stays a
+    hash aggregate.
     """
     vocabulary = F.array(*[F.lit(c) for c in PATTERN_CODES])
     reduced = (

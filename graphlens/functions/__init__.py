@@ -4,13 +4,14 @@ All are built from ``pyspark.sql.functions`` so they stay inside whole-stage cod
 """
 
 from graphlens.functions.codes import code_letter_kind, relation_of
-from graphlens.functions.ids import normalize_id, request_shape
+from graphlens.functions.ids import normalize_id, normalize_ids, request_shape
 from graphlens.functions.text import first_word, strip_one_cr, tab_fields, whitespace_tokens
 
 __all__ = [
     "code_letter_kind",
     "first_word",
     "normalize_id",
+    "normalize_ids",
     "relation_of",
     "request_shape",
     "strip_one_cr",

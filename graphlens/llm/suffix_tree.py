@@ -29,11 +29,12 @@ from graphlens.llm import texts as tx
 from graphlens.session import materialize, new_output_dir
 from graphlens.sources.tables import read_table
 
-DEPTH = 5
+DEPTH = 6
 LEAST_SHARE = 2e-6
 #: Least gain in log likelihood over all occurrences, for each next byte seen, for a context to stay.
 LEAST_GAIN = 1.0
-SMOOTHING = 16.0
+#: Weight of the shorter context's distribution for each next byte seen.
+SMOOTHING = 2.0
 #: Words with at least this share of all training words are looked up in each task.
 FREQUENT = 1 / 50_000
 
@@ -163,7 +164,8 @@ def build(levels: list, least_gain: float = LEAST_GAIN) -> Automaton:
             above = np.array([chances[depth - 1][k] for k in shorter]).reshape(-1, width)
         else:
             above = np.tile(base, (len(contexts), 1))
-        chance = (table + SMOOTHING * above) / (table.sum(1, keepdims=True) + SMOOTHING)
+        doubt = SMOOTHING * (table > 0).sum(1, keepdims=True)
+        chance = (table + doubt * above) / (table.sum(1, keepdims=True) + doubt)
         if depth:
             gain = (table * np.log(chance / above)).sum(1)
             chance = np.where((gain >= least_gain * (table > 0).sum(1))[:, None], chance, above)

@@ -32,12 +32,13 @@ RULES = (
 )
 #: Words that mark a host as unwanted for training.
 UNWANTED = (
-    "ads adult bet betting bonus casino cialis crack dating escort gambling keygen loan lottery malware pills poker "
+    "ads adult bet bets betting bonus casino cialis crack dating escort gambling keygen loan lottery malware pills poker "
     "porn replica sex slots spam torrent viagra warez xxx"
 ).split()
 LONGEST_WORD = 24
 #: Weights of words are kept in this many buckets, by hash.
 BUCKETS = 1 << 16
+SMOOTHING = 10.0
 _CAPITALS, _SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
@@ -131,11 +132,13 @@ def _buckets(words: pa.Array) -> pa.Array:
     return pa.array([[bucket(w) for w in own] for own in words.to_pylist()], pa.list_(pa.int32()))
 
 
-def train(pages: DataFrame, hosts: DataFrame) -> tuple[float, np.ndarray]:
-    """Prior and word weights of naive Bayes, as log odds that a url is unwanted.
+def train(pages: DataFrame, hosts: DataFrame) -> np.ndarray:
+    """Word weights of naive Bayes, as log odds that a url is unwanted.
 
-    ``pages`` has ``host, path``; ``hosts`` the split ``words`` of each host. There are at most
-    ``BUCKETS`` weights, whatever the number of words.
+    ``pages`` has ``host, path``; ``hosts`` the split ``words`` of each host. A word's share in
+    either kind is smoothed with its share in both, so a word that both use alike weighs
+    nothing, and neither does an unseen one. There are at most ``BUCKETS`` weights, whatever
+    the number of words.
     """
     unwanted = F.arrays_overlap("words", F.lit(UNWANTED)).cast("int")
     marked = hosts.select("host", "words", unwanted.alias("unwanted"))
@@ -143,19 +146,19 @@ def train(pages: DataFrame, hosts: DataFrame) -> tuple[float, np.ndarray]:
     words = marked.select("host", F.explode(F.array_distinct("words")).alias("word"), "unwanted").unionByName(in_paths)
     seen = words.select(_buckets(F.array("word"))[0].alias("bucket"), "unwanted").groupBy("bucket").agg(
         F.sum("unwanted").alias("bad"), F.sum(1 - F.col("unwanted")).alias("good")).toArrow()
-    counts = np.ones((2, BUCKETS))
-    for row, name in enumerate(("bad", "good")):
-        counts[row, seen["bucket"].to_numpy()] += seen[name].to_numpy()
-    sizes = counts.sum(1) - BUCKETS + max(len(seen), 1)
-    bad, every = marked.agg(F.sum("unwanted"), F.count(F.lit(1))).first()
-    return log(((bad or 0) + 1) / (every - (bad or 0) + 1)), np.log(counts[0] / sizes[0]) - np.log(counts[1] / sizes[1])
+    counts = np.stack([seen[name].to_numpy().astype(float) for name in ("bad", "good")])
+    share = counts.sum(0) / max(counts.sum(), 1)
+    bad, good = (counts + SMOOTHING * share) / (counts.sum(1, keepdims=True) + SMOOTHING)
+    weights = np.zeros(BUCKETS)
+    weights[seen["bucket"].to_numpy()] = np.log(bad / good)
+    return weights
 
 
 def judge(pages: DataFrame, url: str = "url", html: str = "html", rules: tuple = RULES) -> DataFrame:
     """``pages`` with ``host``, ``path``, ``rule``, ``verdict`` (allow or block) and ``odds``.
 
     Columns of these names are replaced. A url that no rule fits is blocked when its words are
-    likelier in unwanted urls. Null urls and those without a host have only the prior, and pass.
+    likelier in unwanted urls. Null urls and those without a host have no words, and pass.
     Repeated rows are judged alike.
     """
     new = ("host", "path", "rule", "verdict", "odds")
@@ -163,8 +166,7 @@ def judge(pages: DataFrame, url: str = "url", html: str = "html", rules: tuple =
     parts = pages.select(host(url).alias("host"), path(url).alias("path"))
     counts = materialize(word_counts(pages, html), new_output_dir(spark, "url_filter"))
     hosts = split_hosts(parts.select("host").distinct(), counts)
-    prior, weights = train(parts, hosts)
-    shared = spark.sparkContext.broadcast(weights)
+    shared = spark.sparkContext.broadcast(train(parts, hosts))
 
     @F.arrow_udf(T.DoubleType())
     def odds(words: pa.Array) -> pa.Array:
@@ -175,7 +177,7 @@ def judge(pages: DataFrame, url: str = "url", html: str = "html", rules: tuple =
     rows = pages.select(F.struct(*kept).alias("page"), host(url).alias("host"), path(url).alias("path"))
     rows = rows.join(scored, F.col("host") == F.col("_host")).select(
         "page", "host", "path", matching_rule(F.col("host"), F.col("path"), rules).alias("found"),
-        (prior + F.col("_odds") + odds(path_words(F.col("path")))).alias("odds"))
+        (F.col("_odds") + odds(path_words(F.col("path")))).alias("odds"))
     learnt = F.when(F.col("odds") > 0, "block").otherwise("allow")
     return rows.select("page.*", "host", "path", "found.rule", F.coalesce("found.verdict", learnt).alias("verdict"), "odds")
 

@@ -1,5 +1,6 @@
 """Suffix-tree scores against a plain walk over contexts, and the word baseline against plain counts."""
 
+import os
 import random
 from collections import Counter
 from math import log10
@@ -9,6 +10,7 @@ import pyarrow as pa
 import pytest
 
 from graphlens.llm import suffix_tree as st
+from tests.conftest import data_root
 
 
 def made_up(draw):
@@ -47,8 +49,9 @@ def test_baseline_and_scores(spark, corpus):
         assert r.base_score == pytest.approx(sum(log10((tally[w] + 1) / (total + distinct + 1)) for w in tokens))
 
 
-def test_held_out_texts_are_likelier_than_under_the_baseline(spark, sf001):
-    held = st.language_model_report(spark, sf001).where("held_out").collect()
+def test_held_out_texts_are_likelier_than_under_the_baseline(spark):
+    """On a few million words; on far fewer, single word counts predict better."""
+    held = st.language_model_report(spark, os.path.join(data_root(), "sf0.1")).where("held_out").collect()
     assert len(held) > 100
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
 

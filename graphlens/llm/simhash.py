@@ -36,6 +36,8 @@ SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
 #: Different fingerprints that may share a key and still be compared pair by pair.
 PAIRED = 64
+#: Links for each task while groups are merged; the tasks become fewer as the links do.
+LINKS_A_TASK = 500_000
 
 #: Lowest bit and width of each segment.
 SEGMENTS = ((0, 23), (23, 23), (46, 18))
@@ -142,13 +144,14 @@ def connected(links: DataFrame) -> DataFrame:
     rounds are needed, and a group that became one node drops out.
     """
     edges = _stored(links.union(links.select("b", "a")).where("a <> b").distinct())
-    labels = _stored(edges.select(F.col("a").alias("node"), F.col("a").alias("label")).distinct())
+    labels = edges.select(F.col("a").alias("node"), F.col("a").alias("label")).distinct()
     turn = 0
-    while not edges.isEmpty():
+    while left := edges.count():
         turn += 1
+        tasks = left // LINKS_A_TASK + 1
         rank = lambda name: F.struct(F.xxhash64(F.col(name), F.lit(turn)).alias("rank"), F.col(name).alias("node"))
         moved = _stored(
-            edges.groupBy("a").agg(F.min(rank("b")).alias("best"))
+            edges.coalesce(tasks).groupBy("a").agg(F.min(rank("b")).alias("best"))
             .select("a", F.least(F.col("best"), rank("a"))["node"].alias("to"))
         )
         labels = _stored(
@@ -156,7 +159,7 @@ def connected(links: DataFrame) -> DataFrame:
             .select("node", F.coalesce("to", "label").alias("label"))
         )
         edges = _stored(
-            edges.join(moved, "a").select(F.col("to").alias("x"), "b")
+            edges.coalesce(tasks).join(moved, "a").select(F.col("to").alias("x"), "b")
             .join(moved.select(F.col("a").alias("b"), "to"), "b").select(F.col("x").alias("a"), F.col("to").alias("b"))
             .where("a <> b").distinct()
         )

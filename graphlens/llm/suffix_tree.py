@@ -18,6 +18,7 @@ Beside the model's score stands a baseline from single word counts.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -133,18 +134,34 @@ class Automaton(NamedTuple):
     cost: np.ndarray
 
 
-def learn(counts: DataFrame, least_share: float = LEAST_SHARE, least_gain: float = LEAST_GAIN) -> Automaton:
-    """The tree of the contexts worth keeping in ``kind`` 0 of stored corpus counts."""
-    places = counts.where("kind = 0")
-    total = places.agg(F.sum("n")).first()[0] or 0
+class Tree:
+    """``past, next, n`` rows of the frequent contexts of each length, and the automaton that each task builds from them."""
+
+    def __init__(self, levels: list, least_gain: float) -> None:
+        self.levels, self.least_gain = levels, least_gain
+
+    @cached_property
+    def automaton(self) -> Automaton:
+        return build(self.levels, self.least_gain)
+
+
+def learn(counts: DataFrame, least_share: float = LEAST_SHARE, least_gain: float = LEAST_GAIN) -> Tree:
+    """The contexts frequent enough to keep, from ``kind`` 0 of stored corpus counts.
+
+    Counts of shorter contexts are summed up from the next longer ones.
+    """
+    level = counts.where("kind = 0").select(
+        F.shiftrightunsigned("key", 8).alias("past"), F.col("key").bitwiseAND(F.lit(255)).alias("next"), "n")
+    total = level.agg(F.sum("n")).first()[0] or 0
     levels = []
-    for depth in range(DEPTH + 1):
-        past = F.shiftrightunsigned("key", 8).bitwiseAND(F.lit((1 << 8 * depth) - 1))
-        seen = places.groupBy(past.alias("past"), F.col("key").bitwiseAND(F.lit(255)).alias("next")).agg(F.sum("n").alias("n"))
-        often = seen.groupBy("past").agg(F.sum("n").alias("all"), F.collect_list(F.struct("next", "n")).alias("cells"))
+    for depth in reversed(range(DEPTH + 1)):
+        if depth < DEPTH:
+            past = F.col("past").bitwiseAND(F.lit((1 << 8 * depth) - 1))
+            level = materialize(level.groupBy(past.alias("past"), "next").agg(F.sum("n").alias("n")), new_output_dir(counts.sparkSession, "suffix_tree"))
+        often = level.groupBy("past").agg(F.sum("n").alias("all"), F.collect_list(F.struct("next", "n")).alias("cells"))
         rows = often.where(F.col("all") >= least_share * total).select("past", F.explode("cells").alias("cell")).select("past", "cell.*").toArrow()
         levels.append([rows[name].to_numpy() for name in ("past", "next", "n")])
-    return build(levels, least_gain)
+    return Tree(levels[::-1], least_gain)
 
 
 def build(levels: list, least_gain: float = LEAST_GAIN) -> Automaton:
@@ -219,10 +236,10 @@ def _scorer(shared):
 
     @F.arrow_udf(from_arrow_type(_PARTS))
     def parts(texts: pa.Array) -> pa.Array:
-        model, keys, logs = shared.value
+        tree, keys, logs = shared.value
         out = []
         for piece in tx.pieces(texts):
-            scores, words = score(piece, model)
+            scores, words = score(piece, tree.automaton)
             at = np.minimum(np.searchsorted(keys, words.hashes), max(len(keys) - 1, 0))
             often = keys[at] == words.hashes if len(keys) else np.zeros(len(words.hashes), bool)
             known = np.append(0, np.cumsum(often))

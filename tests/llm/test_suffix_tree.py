@@ -58,8 +58,8 @@ def test_held_out_texts_are_likelier_than_under_the_baseline(spark):
 
 def test_automaton_uses_the_longest_context(spark, corpus):
     texts, docs = corpus
-    model = st.learn(st.count_corpus(docs), least_share=1e-3)
-    longest = st.learn(st.count_corpus(docs), least_share=1e-9)
+    model = st.learn(st.count_corpus(docs), least_share=1e-3).automaton
+    longest = st.learn(st.count_corpus(docs), least_share=1e-9).automaton
     assert len(longest.move) > len(model.move)
     sample = [t for t in texts if t][:40]
     got, _ = st.score(pa.array(sample), model)

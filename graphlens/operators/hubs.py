@@ -12,6 +12,8 @@ number, so a retried task puts every row where the first attempt did.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,8 +27,10 @@ def hub_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HUB_ROWS_CONF, str(DEFAULT_HUB_ROWS)))
 
 
-def hub_ids(edges: DataFrame, min_rows: int | None = None) -> DataFrame:
-    """Ids on at least ``min_rows`` edge endpoints: ``id``."""
+def hub_ids(edges: DataFrame, min_rows: int | None = None, codes: Sequence[str] | None = None) -> DataFrame:
+    """Ids on at least ``min_rows`` edge endpoints: ``id``; ``codes`` limits the search to the edge types in use."""
+    if codes is not None:
+        edges = edges.where(F.col("metaedge").isin(list(codes)))
     min_rows = min_rows or hub_rows(edges.sparkSession)
     ends = edges.select(F.explode(F.array("source", "target")).alias("id")).where(F.col("id").isNotNull())
     return ends.groupBy("id").agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") >= min_rows).select("id")

@@ -13,6 +13,7 @@ from graphlens.plans import sql_parts as sql
 from graphlens.operators.profiles import empty_array, merge_entries, profile_entries
 from graphlens.plans.profiles import disease_profiles
 from graphlens.plans.property_graph import relationships
+from graphlens.sources.sinks import restored
 from graphlens.sources.tables import read_edge_updates, read_edges, read_node_updates, read_nodes
 
 EDGE_SNAPSHOT_SCHEMA = "source STRING, target STRING, first_batch BIGINT, metaedge STRING"
@@ -38,7 +39,7 @@ def current_edges(spark: SparkSession, data_dir: str, out_dir: str | None = None
     edges = merge.current_edges(read_edges(spark, data_dir), read_edge_updates(spark, data_dir))
     edges.write.mode("overwrite").partitionBy("metaedge").parquet(out_dir)
     return spark.read.schema(EDGE_SNAPSHOT_SCHEMA).parquet(out_dir).select(
-        "source", "metaedge", "target", "first_batch"
+        "source", restored("metaedge"), "target", "first_batch"
     )
 
 

@@ -47,7 +47,7 @@ def disease_profiles(nodes: DataFrame, edges: DataFrame, wanted: DataFrame | Non
     if wanted is not None:
         diseases = diseases.join(wanted.select("id").distinct(), "id", "left_semi")
         return build_profiles(diseases.join(names, "id"), edges, names, narrow=True)
-    return build_profiles(diseases.join(names, "id"), edges, names, hubs=hub_ids(edges))
+    return build_profiles(diseases.join(names, "id"), edges, names, hubs=hub_ids(edges, codes=PROFILE_CODES))
 
 
 def fail_if_quarantined(quarantine: DataFrame, column: str = "neighbour") -> None:
@@ -165,7 +165,7 @@ def disease_store_from_lines(node_lines: DataFrame, edge_lines: DataFrame, out_d
     current = write_nodes_by_kind(parse.latest_line_per_id(nodes), f"{out_dir}/nodes_by_kind")
     names = node_ops.node_names(current)
     diseases = current.where(F.col("kind") == "Disease").select("id", F.coalesce("name", F.lit("")).alias("name"))
-    rows, edge_quarantine = build_profiles(diseases, edges, names, hubs=hub_ids(edges))
+    rows, edge_quarantine = build_profiles(diseases, edges, names, hubs=hub_ids(edges, codes=PROFILE_CODES))
     if strict:
         fail_if_quarantined(edge_quarantine)
     node_bad.unionByName(edge_bad).write.mode("overwrite").parquet(f"{out_dir}/quarantined_lines")

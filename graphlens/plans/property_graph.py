@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphlens import session
+from graphlens.model import PROPERTY_GRAPH_CODES
 from graphlens.operators import graph, nodes as node_ops, paths
 from graphlens.operators.hubs import hub_ids
 from graphlens.plans import sql_parts as sql
 from graphlens.plans.profiles import fail_if_quarantined
 from graphlens.sources import lines as parse
+from graphlens.sources.sinks import restored
 from graphlens.sources.tables import read_edges, read_nodes
 from graphlens.sources.text_files import read_text_lines
 
@@ -20,7 +22,7 @@ from graphlens.sources.text_files import read_text_lines
 def relationships(nodes: DataFrame, edges: DataFrame) -> graph.Relationships:
     """Relationships of a node table with positions; names from each source's first row."""
     first_names = node_ops.node_names(node_ops.earliest_nodes(nodes))
-    return graph.property_graph(edges, first_names, nodes, hubs=hub_ids(edges))
+    return graph.property_graph(edges, first_names, nodes, hubs=hub_ids(edges, codes=PROPERTY_GRAPH_CODES))
 
 
 def build_property_graph(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -51,7 +53,7 @@ def property_graph_nodes(spark: SparkSession, data_dir: str, out_dir: str | None
     out_dir = out_dir or session.new_output_dir(spark, "graph_nodes")
     distinct_nodes = graph.property_graph_nodes(read_nodes(spark, data_dir))
     distinct_nodes.write.mode("overwrite").partitionBy("kind").parquet(out_dir)
-    return spark.read.schema("kind STRING, id STRING, name STRING").parquet(out_dir).select("kind", "id", "name")
+    return spark.read.schema("kind STRING, id STRING, name STRING").parquet(out_dir).select(restored("kind"), "id", "name")
 
 
 def property_graph_from_lines(node_lines: DataFrame, edge_lines: DataFrame, out_dir: str) -> DataFrame:
@@ -69,7 +71,7 @@ def property_graph_from_lines(node_lines: DataFrame, edge_lines: DataFrame, out_
     )
     graph.property_graph_nodes(nodes).write.mode("overwrite").partitionBy("kind").parquet(f"{out_dir}/nodes")
     first_names = node_ops.node_names(parse.first_line_per_id(nodes))
-    rows, quarantine = graph.property_graph(edges, first_names, nodes, hubs=hub_ids(edges))
+    rows, quarantine = graph.property_graph(edges, first_names, nodes, hubs=hub_ids(edges, codes=PROPERTY_GRAPH_CODES))
     node_bad.unionByName(edge_bad).write.mode("overwrite").parquet(f"{out_dir}/quarantined_lines")
     quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantined_edges")
     return session.materialize(rows, f"{out_dir}/relationships")
@@ -86,14 +88,14 @@ def signature_reversal(spark: SparkSession, data_dir: str) -> DataFrame:
     """``CuG`` edges whose gene some disease downregulates, from compounds treating nothing."""
     current = node_ops.latest_nodes(read_nodes(spark, data_dir, with_position=True))
     edges = read_edges(spark, data_dir)
-    return paths.signature_reversal(edges, current, "CuG", "DdG", hub_ids(edges))
+    return paths.signature_reversal(edges, current, "CuG", "DdG", hub_ids(edges, codes=("CuG", "DdG")))
 
 
 def signature_reversal_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
     """``CdG`` edges whose gene some disease upregulates, from compounds treating nothing."""
     current = node_ops.latest_nodes(read_nodes(spark, data_dir, with_position=True))
     edges = read_edges(spark, data_dir)
-    return paths.signature_reversal(edges, current, "CdG", "DuG", hub_ids(edges))
+    return paths.signature_reversal(edges, current, "CdG", "DuG", hub_ids(edges, codes=("CdG", "DuG")))
 
 
 # Plain-SQL restatements of the same results over the tables (see sql_parts).

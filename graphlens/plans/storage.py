@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from graphlens.sources.sinks import restored
 from graphlens.sources.tables import read_edges, table_path
 
 STORED_EDGE_SCHEMA = "source STRING, target STRING, metaedge STRING"
@@ -28,7 +29,7 @@ def store_edges_by_type(spark: SparkSession, data_dir: str, out_dir: str) -> Dat
         .partitionBy("metaedge")
         .parquet(path)
     )
-    return spark.read.schema(STORED_EDGE_SCHEMA).parquet(path).select("source", "metaedge", "target")
+    return spark.read.schema(STORED_EDGE_SCHEMA).parquet(path).select("source", restored("metaedge"), "target")
 
 
 def edge_type_folders(stored: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from graphlens.streaming.common import (
     EDGE_UPDATE_SCHEMA,
     StreamPaths,
     read_deliveries,
+    read_written,
     run_to_end,
     state_partitions,
     trigger_options,
@@ -88,9 +89,8 @@ def start_profile_updates(spark: SparkSession, paths: StreamPaths, base_profiles
 
 def read_profile_table(spark: SparkSession, base_profiles: DataFrame, table: str) -> DataFrame:
     """Current profiles: the latest upsert of each profile, else its base row."""
-    try:
-        upserts = spark.read.schema(PROFILE_TABLE_SCHEMA + ", epoch BIGINT").parquet(table)
-    except Exception:  # no micro-batch has written yet
+    upserts = read_written(spark, PROFILE_TABLE_SCHEMA + ", epoch BIGINT", table)
+    if upserts is None:
         return base_profiles
     latest = upserts.groupBy("id").agg(
         F.max_by(F.struct(*[F.col(c) for c in ("name",) + PROFILE_CODES]), F.col("epoch")).alias("p")

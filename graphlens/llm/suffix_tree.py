@@ -95,29 +95,32 @@ def _sequences(texts: pa.Array) -> tuple[np.ndarray, tx.Words]:
     return keys[_scored(begins)[DEPTH:]], words
 
 
-def _count(batches: Iterator[pa.RecordBatch], held: int = 4_000_000) -> Iterator[pa.RecordBatch]:
-    """Counts of byte sequences (kind 0), words (1) and texts (2) in a partition, merged as they grow."""
+def _count(batches: Iterator[pa.RecordBatch], waiting: int = 2_000_000, held: int = 3_000_000) -> Iterator[pa.RecordBatch]:
+    """Counts of byte sequences (kind 0), words (1) and texts (2) in a partition.
 
-    def emit(parts: dict) -> Iterator[pa.RecordBatch]:
+    New counts are merged once there are ``waiting`` of them, and handed on once ``held`` different ones remain.
+    """
+    parts: dict = {0: [], 1: [], 2: []}
+
+    def emit() -> Iterator[pa.RecordBatch]:
         for kind, own in parts.items():
             if own:
                 keys, counts = _merge(own)
+                own.clear()
                 yield pa.record_batch([pa.array(np.full(len(keys), kind, np.int32)), pa.array(keys.view(np.int64)), pa.array(counts)], ["kind", "key", "n"])
 
-    parts: dict = {0: [], 1: [], 2: []}
     for batch in batches:
         for piece in tx.pieces(batch.column(0)):
             keys, words = _sequences(piece)
             parts[0].append(_tally(keys))
             parts[1].append(_tally(words.hashes))
             parts[2].append((np.zeros(1, np.uint64), np.array([len(piece)])))
-            for kind, own in parts.items():
-                if len(own) > 16:
-                    parts[kind] = [_merge(own)]
-            if sum(len(own[0][0]) for own in parts.values() if own) > held:
-                yield from emit(parts)
-                parts = {kind: [] for kind in parts}
-    yield from emit(parts)
+            if sum(len(keys) for own in parts.values() for keys, _ in own[1:]) > waiting:
+                for own in parts.values():
+                    own[:] = [_merge(own)]
+                if sum(len(own[0][0]) for own in parts.values()) > held:
+                    yield from emit()
+    yield from emit()
 
 
 def count_corpus(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -148,7 +151,8 @@ class Tree:
 def learn(counts: DataFrame, least_share: float = LEAST_SHARE, least_gain: float = LEAST_GAIN) -> Tree:
     """The contexts frequent enough to keep, from ``kind`` 0 of stored corpus counts.
 
-    Counts of shorter contexts are summed up from the next longer ones.
+    Counts of shorter contexts are summed up from the next longer ones. At most ``1 / least_share``
+    contexts of a length are frequent, which bounds what is broadcast and what the tree holds.
     """
     level = counts.where("kind = 0").select(
         F.shiftrightunsigned("key", 8).alias("past"), F.col("key").bitwiseAND(F.lit(255)).alias("next"), "n")
@@ -158,8 +162,8 @@ def learn(counts: DataFrame, least_share: float = LEAST_SHARE, least_gain: float
         if depth < DEPTH:
             past = F.col("past").bitwiseAND(F.lit((1 << 8 * depth) - 1))
             level = materialize(level.groupBy(past.alias("past"), "next").agg(F.sum("n").alias("n")), new_output_dir(counts.sparkSession, "suffix_tree"))
-        often = level.groupBy("past").agg(F.sum("n").alias("all"), F.collect_list(F.struct("next", "n")).alias("cells"))
-        rows = often.where(F.col("all") >= least_share * total).select("past", F.explode("cells").alias("cell")).select("past", "cell.*").toArrow()
+        often = level.groupBy("past").agg(F.sum("n").alias("all")).where(F.col("all") >= least_share * total).select("past")
+        rows = level.join(F.broadcast(often), "past", "left_semi").select("past", "next", "n").toArrow()
         levels.append([rows[name].to_numpy() for name in ("past", "next", "n")])
     return Tree(levels[::-1], least_gain)
 

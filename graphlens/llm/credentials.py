@@ -41,7 +41,8 @@ COMMON = (
 ).split()
 KEYBOARD = ("`1234567890-=", "qwertyuiop[]\\", "asdfghjkl;'", "zxcvbnm,./", "abcdefghijklmnopqrstuvwxyz", "0123456789")
 DATE = re.compile(r"(?:19|20)\d\d(?:([-/._]?)(?:0[1-9]|1[0-2])\1(?:0[1-9]|[12]\d|3[01]))?|(?:0[1-9]|[12]\d|3[01])([-/._]?)(?:0[1-9]|1[0-2])\2(?:19|20)\d\d")
-REPEAT = re.compile(r"(.{1,8}?)\1+", re.S)
+#: Longest unit of a repeat.
+LONGEST_UNIT = 8
 LOOKS = str.maketrans("4301$5@7", "aeolssat")
 
 
@@ -62,7 +63,7 @@ def guess_cost(value: str) -> float:
     def span(start: int, stop: int, guesses: float) -> None:
         cost[stop] = min(cost[stop], cost[start] + guesses)
 
-    walk = 0
+    walk, same = 0, [0] * (LONGEST_UNIT + 1)
     for start in range(size):
         span(start, start + 1, 1.0)
         for stop in range(start + 3, min(start + longest, size) + 1):
@@ -72,9 +73,14 @@ def guess_cost(value: str) -> float:
                 span(start, stop, rank + (0 if own == low[start:stop] else 0.5) + (0 if low[start:stop] == plain[start:stop] else 0.5))
         if date := DATE.match(value, start):
             span(start, date.end(), 2.0 if date.end() - start == 4 else 4.5)
-        if (again := REPEAT.match(value, start)) and again.end() - start >= 3:
-            unit = again[1]
-            span(start, again.end(), len(unit) + log10((again.end() - start) // len(unit)))
+        for unit in range(1, LONGEST_UNIT + 1):
+            if same[unit] < start + unit:
+                same[unit] = start + unit
+                while same[unit] < size and value[same[unit]] == value[same[unit] - unit]:
+                    same[unit] += 1
+            times = (same[unit] - start) // unit
+            if times >= 2 and times * unit >= 3:
+                span(start, start + times * unit, unit + log10(times))
         if walk <= start:
             walk = start + 1
             while walk < size and (low[walk - 1], low[walk]) in steps:
@@ -98,10 +104,13 @@ def find_secrets(text: str | None, least_guesses: float = LEAST_GUESSES) -> list
     if "AKIA" in text:
         found += [("access", *m.span(), m.start()) for m in ACCESS.finditer(text) if len(m[0]) >= 16]
     found += [("hex", *m.span(), m.start()) for m in HEX.finditer(text)]
-    known = list(found)
+    known, passed, reach = sorted(s[1:3] for s in found), 0, 0
     for m in CONTEXT.finditer(text):
         start, end = m.span(1)
-        if all(end <= a or start >= b for _, a, b, _ in known) and guess_cost(m[1]) >= least_guesses:
+        while passed < len(known) and known[passed][0] < end:
+            reach = max(reach, known[passed][1])
+            passed += 1
+        if reach <= start and guess_cost(m[1]) >= least_guesses:
             found.append(("guess", start, end, start))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 

@@ -110,9 +110,12 @@ def scan(texts: pa.Array, notices: dict = NOTICES) -> list[dict]:
     out = []
     for k, text in enumerate(texts.to_pylist()):
         low = text.encode().lower().decode()
-        places = []
-        for label, start in find_phrases(low):
-            at = int(offsets[k]) + (start if text.isascii() else len(text[:start].encode()))
+        places, phrases = [], find_phrases(low)
+        if phrases and not text.isascii():
+            chars = np.flatnonzero((data[offsets[k] : offsets[k + 1]] & 0xC0) != 0x80)
+            phrases = [(label, int(chars[start])) for label, start in phrases]
+        for label, start in phrases:
+            at = int(offsets[k]) + start
             places.append({"label": label, "word": int(np.searchsorted(words.starts, at) - words.bounds[k])})
         spans = [dict(zip(SPAN, s, strict=True)) for s in find_notices(low, notices)]
         out.append({"n_words": int(words.bounds[k + 1] - words.bounds[k]), "places": places, "notices": spans})

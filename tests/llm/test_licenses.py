@@ -52,6 +52,11 @@ def test_edited_notices_are_found():
     assert lc.find_notices("nothing of this kind is granted here") == []
 
 
+def test_many_places_in_a_long_text():
+    places = lc.scan(pa.array(["é mit license " * 50_000]))[0]["places"]
+    assert [p["word"] for p in places] == list(range(1, 150_000, 3))
+
+
 def test_odd_rows(spark):
     rows = [(None, None), (1, ""), (2, "x " * 100_000 + "MIT License"), (2, "x " * 100_000 + "MIT License"), (3, "Licenced undr the Apache Licence, Version 2.0")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")

@@ -41,6 +41,8 @@ FREQUENT = 1 / 50_000
 
 END, SPACE = 10, 32
 LANES = 4096
+#: Contexts whose distributions are worked out at once.
+ROWS = 8192
 
 
 def stream(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, tx.Words]:
@@ -169,46 +171,43 @@ def learn(counts: DataFrame, least_share: float = LEAST_SHARE, least_gain: float
 
 
 def build(levels: list, least_gain: float = LEAST_GAIN) -> Automaton:
-    """An automaton from ``past, next, n`` rows of each context length, shortest first."""
-    symbols = np.full(256, 0, np.int64)
+    """An automaton from ``past, next, n`` rows of each context length, shortest first.
+
+    Its two tables are filled in place, ``ROWS`` contexts at a time.
+    """
     used = np.unique(levels[0][1])
-    symbols[used] = np.arange(1, len(used) + 1)
-    width = len(used) + 1
-    base = np.full(width, 1.0 / 256)
-    states, chances = [{}], []
-    for depth, (past, following, n) in enumerate(levels):
-        contexts, which = np.unique(past, return_inverse=True)
-        table = np.zeros((len(contexts), width))
-        np.add.at(table, (which, symbols[following]), n)
-        if depth:
-            shorter = [states[depth - 1].get(c, None) for c in (contexts & ((1 << 8 * (depth - 1)) - 1)).tolist()]
-            above = np.array([chances[depth - 1][k] for k in shorter]).reshape(-1, width)
-        else:
-            above = np.tile(base, (len(contexts), 1))
-        doubt = SMOOTHING * (table > 0).sum(1, keepdims=True)
-        chance = (table + doubt * above) / (table.sum(1, keepdims=True) + doubt)
-        if depth:
-            gain = (table * np.log(chance / above)).sum(1)
-            chance = np.where((gain >= least_gain * (table > 0).sum(1))[:, None], chance, above)
-        states.append({}) if depth else None
-        states[depth] = dict(zip(contexts.tolist(), range(len(contexts)), strict=True))
-        chances.append(chance)
-    if not len(chances[0]):
+    symbols, width = np.zeros(256, np.int16), len(used) + 1
+    symbols[used] = np.arange(1, width)
+    if not len(used):
         return Automaton(symbols, np.zeros((1, width), np.int32), np.full((1, width), np.log10(1 / 256), np.float32))
-
-    first = np.cumsum([0, *map(len, chances)])
-    move = np.zeros((first[-1], width), np.int32)
-    for depth, own in enumerate(states):
-        contexts = np.array(list(own), np.int64)
+    contexts = [np.unique(past) for past, _, _ in levels]
+    first = np.cumsum([0, *map(len, contexts)])
+    move, chances = np.zeros((first[-1], width), np.int32), np.empty((first[-1], width), np.float32)
+    for depth, (past, following, n) in enumerate(levels):
+        own = contexts[depth]
+        order = np.argsort(past)
+        cells, following, n = np.searchsorted(own, past[order]), symbols[following[order]], n[order]
         if depth:
-            short = states[depth - 1]
-            fall = [first[depth - 1] + short[c] for c in (contexts & ((1 << 8 * (depth - 1)) - 1)).tolist()]
-            move[first[depth] : first[depth + 1]] = move[fall]
-        if depth < len(states) - 1:
-            for context, row in states[depth + 1].items():
-                if (k := own.get(context >> 8)) is not None:
-                    move[first[depth] + k, symbols[context & 255]] = first[depth + 1] + row
-    return Automaton(symbols, move, np.log10(np.concatenate(chances)).astype(np.float32))
+            shorter = first[depth - 1] + np.searchsorted(contexts[depth - 1], own & ((1 << 8 * (depth - 1)) - 1))
+        for start in range(0, len(own), ROWS):
+            stop = min(start + ROWS, len(own))
+            rows, part = slice(first[depth] + start, first[depth] + stop), slice(*np.searchsorted(cells, [start, stop]))
+            table = np.zeros((stop - start, width))
+            np.add.at(table, (cells[part] - start, following[part]), n[part])
+            above = chances[shorter[start:stop]] if depth else 1.0 / 256
+            seen = (table > 0).sum(1, keepdims=True)
+            chance = (table + SMOOTHING * seen * above) / (table.sum(1, keepdims=True) + SMOOTHING * seen)
+            if depth:
+                gain = (table * np.log(chance / above)).sum(1, keepdims=True)
+                chance = np.where(gain >= least_gain * seen, chance, above)
+                move[rows] = move[shorter[start:stop]]
+            chances[rows] = chance
+        if depth + 1 < len(levels):
+            longer = contexts[depth + 1]
+            at = np.minimum(np.searchsorted(own, longer >> 8), len(own) - 1)
+            known = np.flatnonzero(own[at] == longer >> 8)
+            move[first[depth] + at[known], symbols[longer[known] & 255]] = first[depth + 1] + known
+    return Automaton(symbols, move, np.log10(chances, out=chances))
 
 
 def score(texts: pa.Array, model: Automaton) -> tuple[np.ndarray, tx.Words]:
@@ -217,7 +216,7 @@ def score(texts: pa.Array, model: Automaton) -> tuple[np.ndarray, tx.Words]:
     codes = model.symbols[data]
     lanes = min(LANES, max(1, len(codes) // 64))
     steps = -(-len(codes) // lanes)
-    padded = np.concatenate([np.zeros(DEPTH, np.int64), codes, np.zeros(lanes * steps - len(codes), np.int64)])
+    padded = np.concatenate([np.zeros(DEPTH, codes.dtype), codes, np.zeros(lanes * steps - len(codes), codes.dtype)])
     read = padded[(np.arange(lanes) * steps)[None, :] + np.arange(steps + DEPTH)[:, None]]
     width, move, cost = model.move.shape[1], model.move.ravel(), model.cost.ravel()
     state, costs = np.zeros(lanes, np.int64), np.empty((steps, lanes), np.float32)

@@ -3,8 +3,9 @@
 Edge rows are often joined to per-node attributes (names, kinds, existence) on one
 endpoint. A hub node then sends all its edge rows to the one task that owns its key.
 :func:`hub_ids` finds the ids that occur on at least ``min_rows`` edge endpoints (a
-map-side partially aggregated count), so there are at most ``2 * edges / min_rows``
-of them and their list can be broadcast. :func:`salted_join` spreads a hub's rows
+map-side partially aggregated count) and keeps the ``MOST_HUBS`` largest, so their list
+can be broadcast whatever the number of edges; an id beyond them holds too small a share
+of all rows to unbalance a join. :func:`salted_join` spreads a hub's rows
 over ``salts`` tasks by a hash of the row and copies the hub's single attribute row
 to each of them; all other ids join as usual. The salt is a hash, not a random
 number, so a retried task puts every row where the first attempt did.
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 HUB_ROWS_CONF = "spark.graphlens.hub.rows"
 DEFAULT_HUB_ROWS = 2_000_000
 SALTS = 64
+MOST_HUBS = 10_000
 
 
 def hub_rows(spark: SparkSession) -> int:
@@ -27,25 +29,24 @@ def hub_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HUB_ROWS_CONF, str(DEFAULT_HUB_ROWS)))
 
 
+def _largest(counted: DataFrame, min_rows: int) -> DataFrame:
+    """Of ``id, rows``, the ids with at least ``min_rows`` rows, up to ``MOST_HUBS`` of them."""
+    return counted.where(F.col("rows") >= min_rows).orderBy(F.desc("rows"), "id").limit(MOST_HUBS).select("id")
+
+
 def hub_ids(edges: DataFrame, min_rows: int | None = None, codes: Sequence[str] | None = None) -> DataFrame:
     """Ids on at least ``min_rows`` edge endpoints: ``id``; ``codes`` limits the search to the edge types in use."""
     if codes is not None:
         edges = edges.where(F.col("metaedge").isin(list(codes)))
     min_rows = min_rows or hub_rows(edges.sparkSession)
     ends = edges.select(F.explode(F.array("source", "target")).alias("id")).where(F.col("id").isNotNull())
-    return ends.groupBy("id").agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") >= min_rows).select("id")
+    return _largest(ends.groupBy("id").agg(F.count(F.lit(1)).alias("rows")), min_rows)
 
 
 def hot_keys(rows: DataFrame, key: str, min_rows: int | None = None) -> DataFrame:
-    """Values of ``key`` on at least ``min_rows`` rows, as column ``id`` (at most ``rows / min_rows``)."""
-    min_rows = min_rows or hub_rows(rows.sparkSession)
-    return (
-        rows.where(F.col(key).isNotNull())
-        .groupBy(F.col(key).alias("id"))
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .where(F.col("rows") >= min_rows)
-        .select("id")
-    )
+    """Values of ``key`` on at least ``min_rows`` rows, as column ``id`` (the ``MOST_HUBS`` largest)."""
+    rows = rows.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("id")).agg(F.count(F.lit(1)).alias("rows"))
+    return _largest(rows, min_rows or hub_rows(rows.sparkSession))
 
 
 def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner",

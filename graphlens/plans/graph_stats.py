@@ -136,7 +136,7 @@ def edge_kind_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     kinds = _current_kinds(spark, data_dir)
     edges = read_edges(spark, data_dir)
     triples = edge_ops.filter_edges(edges, CHECKED_CODES).distinct()
-    typed = _with_end_kinds(triples, kinds, hub_ids(edges))
+    typed = _with_end_kinds(triples, kinds, hub_ids(edges, codes=CHECKED_CODES))
     want_source = code_letter_kind(F.substring("metaedge", 1, 1))
     want_target = code_letter_kind(F.substring(F.col("metaedge"), -1, 1))
     bad = (

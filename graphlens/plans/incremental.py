@@ -66,7 +66,7 @@ def merge_profiles(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     out_dir = out_dir or session.new_output_dir(spark, "merged_profiles")
     profiles, names = _profiles_and_names(spark, data_dir)
     updates = read_edge_updates(spark, data_dir)
-    entries, quarantine = profile_entries(updates, names, hubs=hub_ids(updates))
+    entries, quarantine = profile_entries(updates, names, hubs=hub_ids(updates, codes=PROFILE_CODES))
     quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     return session.materialize(merge_entries(profiles, entries).sortWithinPartitions("id"), f"{out_dir}/profiles")
 

@@ -2,6 +2,9 @@
 
 Runs one job over the graph tables in ``data_dir`` and writes its result to
 ``out_dir`` (Parquet by default, or JSON lines). ``--list`` prints the job names.
+
+Jobs over tab-separated graph files take the files instead of a data folder:
+``python -m graphlens <job> <out_dir> --nodes FILE... --edges FILE...``.
 """
 
 from __future__ import annotations
@@ -85,24 +88,37 @@ JOBS = {
     "disease_neighbours_all_types": graph_stats.disease_neighbours_all_types,
 }
 
+FILE_JOBS = {
+    "rankings_from_files": rankings.rankings_from_files,
+    "disease_store_from_files": profiles.disease_store_from_files,
+    "property_graph_from_files": property_graph.property_graph_from_files,
+}
+
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="graphlens", description="Run one graph job and store its result.")
     parser.add_argument("job", nargs="?", help="job name (see --list)")
-    parser.add_argument("data_dir", nargs="?", help="folder holding <table>.parquet")
-    parser.add_argument("out_dir", nargs="?", help="where the result is written")
+    parser.add_argument("folders", nargs="*", help="folder holding <table>.parquet (not for file jobs), then the output folder")
+    parser.add_argument("--nodes", nargs="+", metavar="FILE", help="node files of a file job")
+    parser.add_argument("--edges", nargs="+", metavar="FILE", help="edge files of a file job")
     parser.add_argument("--format", choices=["parquet", "json"], default="parquet")
     parser.add_argument("--list", action="store_true", help="print the job names")
     args = parser.parse_args(argv)
     if args.list:
-        print("\n".join(sorted(JOBS)))
+        print("\n".join(sorted(JOBS | FILE_JOBS)))
         return 0
-    if not (args.job and args.data_dir and args.out_dir) or args.job not in JOBS:
-        parser.error("give a known job, a data folder and an output folder")
+    if args.job in FILE_JOBS:
+        if len(args.folders) != 1 or not (args.nodes and args.edges):
+            parser.error("give an output folder, --nodes and --edges")
+        job, inputs = FILE_JOBS[args.job], (args.nodes, args.edges)
+    else:
+        if args.job not in JOBS or len(args.folders) != 2 or args.nodes or args.edges:
+            parser.error("give a known job, a data folder and an output folder")
+        job, inputs = JOBS[args.job], args.folders[:1]
     spark = SparkSession.builder.appName(f"graphlens-{args.job}").getOrCreate()
-    result = JOBS[args.job](spark, args.data_dir)
+    result = job(spark, *inputs)
     writer = result.write.mode("overwrite")
-    (writer.json if args.format == "json" else writer.parquet)(args.out_dir)
+    (writer.json if args.format == "json" else writer.parquet)(args.folders[-1])
     return 0
 
 

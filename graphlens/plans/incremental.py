@@ -121,25 +121,29 @@ def profile_snapshots_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def edge_growth_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """New and cumulative distinct edges per batch and edge type.
 
-    Each edge type's rows run from its first batch to the last delivered batch: the
-    batch range is expanded per type with ``sequence`` (only the last batch id, one
-    number, is read first) and kept where a batch exists, by an equi-join on the
-    batch id. The running total is a window over one type's batches.
+    Each edge type's rows run from its first batch to the last delivered batch. Batches
+    are numbered in order and these numbers are expanded, so batch ids may lie far apart
+    (dates, say). The running total is a window over one type's batches.
     """
     updates = read_edge_updates(spark, data_dir)
     edges = merge.current_edges(read_edges(spark, data_dir), updates)
     new_counts = edges.groupBy(F.col("first_batch").alias("batch_id"), "metaedge").agg(
         F.count(F.lit(1)).alias("new_edges")
     )
-    last_batch = updates.agg(F.max("batch_id")).first()[0] or 0
-    batches = updates.select("batch_id").unionByName(
+    delivered = updates.select("batch_id").unionByName(
         spark.range(1).select(F.lit(0).cast("bigint").alias("batch_id"))
     ).distinct()
+    batches = delivered.select(
+        "batch_id",
+        F.row_number().over(Window.orderBy("batch_id")).alias("nth"),
+        F.count("batch_id").over(Window.partitionBy()).cast("int").alias("last"),
+    )
     grid = (
         new_counts.groupBy("metaedge")
-        .agg(F.min("batch_id").alias("start"))
-        .select("metaedge", F.explode(F.sequence(F.col("start"), F.lit(last_batch).cast("bigint"))).alias("batch_id"))
-        .join(batches, "batch_id", "left_semi")
+        .agg(F.min("batch_id").alias("batch_id"))
+        .join(batches, "batch_id")
+        .select("metaedge", F.explode(F.sequence("nth", "last")).alias("nth"))
+        .join(batches.select("nth", "batch_id"), "nth")
     )
     running = Window.partitionBy("metaedge").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0)
     return (

@@ -10,7 +10,6 @@ clustered by source, so lookups by source skip row groups. The readers of
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from graphlens.sources.sinks import restored
 from graphlens.sources.tables import read_edges, table_path
@@ -30,8 +29,3 @@ def store_edges_by_type(spark: SparkSession, data_dir: str, out_dir: str) -> Dat
         .parquet(path)
     )
     return spark.read.schema(STORED_EDGE_SCHEMA).parquet(path).select("source", restored("metaedge"), "target")
-
-
-def edge_type_folders(stored: DataFrame) -> DataFrame:
-    """Rows per stored edge type, read from the folder layout (for checks and reports)."""
-    return stored.groupBy("metaedge").agg(F.count(F.lit(1)).alias("rows"))

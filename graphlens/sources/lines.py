@@ -117,8 +117,12 @@ def split_tagged(tagged: DataFrame, columns: tuple[str, ...]) -> Parsed:
 
 
 def store_tagged(tagged: DataFrame, path: str, columns: tuple[str, ...]) -> Parsed:
-    """Writes tagged lines once, partitioned by status, and splits the stored table."""
-    tagged.write.mode("overwrite").partitionBy("status").parquet(path)
+    """Writes tagged lines once, partitioned by status, and splits the stored table.
+
+    The text of a line is stored only where it is quarantined.
+    """
+    kept = tagged.withColumn("line", F.when(F.col("status") != OK, F.col("line")))
+    kept.write.mode("overwrite").partitionBy("status").parquet(path)
     stored = tagged.sparkSession.read.schema(tagged.schema).parquet(path)
     return split_tagged(stored, columns)
 

@@ -11,3 +11,13 @@ def test_run_one_job(spark, odd, tmp_path):
     rows = spark.read.parquet(out).collect()
     assert 0 < len(rows) <= 5 and set(rows[0].asDict()) == {"compound", "genes", "diseases"}
     assert "repurposing_candidates_all" in JOBS
+
+
+def test_run_a_file_job(spark, tmp_path):
+    # File contents are made up for the test.
+    nodes, edges, out = (str(tmp_path / name) for name in ("n.tsv", "e.tsv", "result"))
+    (tmp_path / "n.tsv").write_text("id\tname\tkind\nDisease::D1\tfirst disease\tDisease\nGene::1\tGA\tGene\n")
+    (tmp_path / "e.tsv").write_text("source\tmetaedge\ttarget\nDisease::D1\tDaG\tGene::1\n")
+    assert main(["disease_store_from_files", out, "--nodes", nodes, "--edges", edges]) == 0
+    (row,) = spark.read.parquet(out).collect()
+    assert row.id == "Disease::D1" and row.DaG == ["GA"]

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from graphlens.operators import degrees, paths
-from graphlens.operators.edges import union_distinct
-from graphlens.operators.nodes import node_labels
+from graphlens.operators.edges import edges_with_endpoints, project_pairs, union_distinct
+from graphlens.operators.nodes import lookup_by_id, node_labels
+from graphlens.plans.incremental import edge_growth_by_batch
 from graphlens.sources import lines as parse
 from graphlens.sources.graph_files import scan_edges, scan_nodes
 from graphlens.sources.tables import read_edges, read_nodes
@@ -68,3 +69,28 @@ def test_attach_names_modes(spark):
     assert kept == [("C::1", "Alpha"), ("C::1", "Omega"), ("C::9", "")]
     with pytest.raises(Exception, match="C::9"):
         attach_names(counts, labels, "compound", "fail").collect()
+
+
+def test_pairs_endpoints_and_lookups(spark):
+    # Ids are made up for the test.
+    edges = spark.createDataFrame(
+        [("C::1", "CuG", "G::1"), ("C::1", "CuG", "G::1"), ("C::1", "CuG", "G::9"), ("C::2", "CuG", None)],
+        "source STRING, metaedge STRING, target STRING")
+    nodes = spark.createDataFrame([("C::1",), ("C::1",), ("C::2",), ("G::1",)], "id STRING")
+    assert [tuple(r) for r in project_pairs(edges.limit(1)).collect()] == [("C::1", "G::1")]
+    assert [tuple(r) for r in project_pairs(edges.limit(1), "in").collect()] == [("G::1", "C::1")]
+    assert [(r.source, r.target) for r in edges_with_endpoints(edges, nodes).collect()] == [("C::1", "G::1")] * 2
+    assert [r.id for r in lookup_by_id(nodes, ["C::1", "C::7"]).collect()] == ["C::1"] * 2
+    assert [r.source for r in lookup_by_id(edges, nodes.where("id = 'C::2'"), "source").collect()] == ["C::2"]
+
+
+def test_edge_growth_with_distant_batch_ids(spark, tmp_path):
+    # Edges and batches are made up for the test.
+    edge = "source STRING, metaedge STRING, target STRING"
+    spark.createDataFrame([("C::1", "CuG", "G::1")], edge).write.parquet(str(tmp_path / "kg_edges.parquet"))
+    changes = [(1, 20260105, "C::1", "CuG", "G::2"), (2, 20260105, "C::1", "CuG", "G::1"),
+               (3, 99991231, "C::1", "CtD", "D::1"), (4, 99991231, "C::1", "CuG", "G::2")]
+    table = spark.createDataFrame(changes, f"update_id BIGINT, batch_id BIGINT, {edge}")
+    table.selectExpr("*", "timestamp'2026-01-05' AS changed_at").write.parquet(str(tmp_path / "edge_updates.parquet"))
+    assert sorted(map(tuple, edge_growth_by_batch(spark, str(tmp_path)).collect())) == [
+        (0, "CuG", 1, 1), (20260105, "CuG", 1, 2), (99991231, "CtD", 1, 1), (99991231, "CuG", 0, 2)]

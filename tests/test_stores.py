@@ -28,8 +28,15 @@ def test_graph_nodes_repeated_load_unchanged(spark, odd, out_dir):
     assert first == again and len(first) == len(set(first))
 
 
-def test_scans_store_quarantine(spark, odd, out_dir):
-    rows = files.scan_edges_whitespace(spark, odd, out_dir)
-    quarantined = spark.read.parquet(out_dir).where(F.col("status") != "ok")
-    assert rows.count() > 0
-    assert quarantined.count() == quarantined.where(F.col("line_no").isNotNull() & F.col("file").isNotNull()).count()
+def test_scans_store_quarantine(spark, out_dir):
+    # Lines are made up for the test.
+    body = ["source\tmetaedge\ttarget", "C::1\tCuG\tG::1", "C::1 CuG G::2", "C::2\tCuG", "", "lonely"]
+    lines = [(i, "edges-0001.tsv", i, line) for i, line in enumerate(body, 1)]
+    table = spark.createDataFrame(lines, "line_id BIGINT, file STRING, line_no BIGINT, line STRING")
+    table.write.parquet(f"{out_dir}/kg_lines.parquet")
+    stored = f"{out_dir}/scanned"
+    rows = files.scan_edges_whitespace(spark, out_dir, stored)
+    assert sorted((r.line_no, r.source, r.target) for r in rows.collect()) == [(2, "C::1", "G::1"), (3, "C::1", "G::2")]
+    kept = spark.read.parquet(stored).where(F.col("line").isNotNull())
+    assert sorted((r.line_no, r.line, r.status) for r in kept.collect()) == [
+        (4, "C::2\tCuG", "too_few_fields"), (6, "lonely", "too_few_fields")]

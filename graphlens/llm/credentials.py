@@ -1,7 +1,7 @@
 """Secret scans: fixed patterns, and guess costs for values in credential contexts.
 
 Patterns find assigned passwords and tokens, access key ids and long hex strings. Other
-values that stand where a credential would (``pwd: ...``, ``Authorization: Bearer ...``)
+values that stand where a credential would (``DB_PASS=...``, ``Authorization: Bearer ...``)
 are judged by how many guesses they take: dynamic programming finds the cheapest way to
 split a value into known words, dates, repeats, keyboard walks and brute-force spans.
 Placeholders such as ``changeme123`` are cheap and pass; random strings are reported.
@@ -25,9 +25,14 @@ KINDS = ("assign", "access", "hex", "guess")
 ASSIGN = re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
+_NAME = (
+    r"(?:password|passwd|secret|token|api_?key|(?<![a-z0-9])(?:pwd|pass|passphrase|passcode|credentials?|auth|bearer|"
+    r"private[_-]?key|access[_-]?key|client[_-]?id|login|pin))"
+)
+_ASSIGNED = r"""["']?\x20*[:=]"""
+#: A value after a credential's name; a name that is followed by a value of its own isn't one.
 CONTEXT = re.compile(
-    r"""(?ai)\b(?:pwd|pass|passphrase|passcode|credentials?|auth|bearer|private[_-]?key|access[_-]?key|client[_-]?id|login|pin)"""
-    r"""(?:["']?\x20*[:=]\x20*(?:bearer\x20+|basic\x20+)?["']?|\x20+(?=[^\s"']*[0-9]))([^\s"'<>,;]+)"""
+    rf"""(?ai){_NAME}(?:{_ASSIGNED}\x20*(?:bearer\x20+|basic\x20+)?["']?|\x20+(?=[^\s"']*[0-9]))(?!{_NAME}{_ASSIGNED})([^\s"'<>,;]+)"""
 )
 #: Guesses, as a power of ten, from which a value in a credential context counts as a secret.
 LEAST_GUESSES = 10.0
@@ -94,7 +99,7 @@ def find_secrets(text: str | None, least_guesses: float = LEAST_GUESSES) -> list
     """Spans ``(kind, start, end, value_start)`` of a whole text, by start and then kind.
 
     Within a kind spans don't overlap. A ``guess`` span is only the value, and never one that
-    a pattern has found already.
+    lies within a pattern's span; where a pattern ends inside a value, the whole value is judged.
     """
     if not text:
         return []
@@ -107,10 +112,10 @@ def find_secrets(text: str | None, least_guesses: float = LEAST_GUESSES) -> list
     known, passed, reach = sorted(s[1:3] for s in found), 0, 0
     for m in CONTEXT.finditer(text):
         start, end = m.span(1)
-        while passed < len(known) and known[passed][0] < end:
+        while passed < len(known) and known[passed][0] <= start:
             reach = max(reach, known[passed][1])
             passed += 1
-        if reach <= start and guess_cost(m[1]) >= least_guesses:
+        if reach < end and guess_cost(m[1]) >= least_guesses:
             found.append(("guess", start, end, start))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 

@@ -51,6 +51,35 @@ LONGEST_UNIT = 8
 LOOKS = str.maketrans("4301$5@7", "aeolssat")
 
 
+#: Letter pairs that are frequent in English, French, German or Spanish words.
+PAIRS = frozenset(
+    "th he in er an re on at en nd ti es or te of ed is it al ar st to nt ng se ha as ou io le ve co me de hi ri ro ic ne ea ra ce li "
+    "ch ll be ma si om ur ca el ta la ns di ho pe ec pr no ct us ac il tr ly nc et ut ss so un lo wa ge ie ee wi em ad ol rt na ul ni "
+    "mo ai sh id ia am qu ue ei ui au eu".split()
+)
+#: How many digits, small letters, other letters and marks there are to guess from.
+CLASSES = (10, 26, 26, 33)
+#: Marks that join words, paths and times or stand around a name to be filled in.
+JOINTS = "-_./:${}%<>"
+
+
+def _kind(character: str) -> int:
+    """The class of a character, as its place in ``CLASSES``."""
+    return 0 if character.isdigit() else 1 if character.islower() else 2 if character.isalpha() else 3
+
+
+def _character_cost(value: str, at: int) -> float:
+    """Guesses for one character, as a power of ten, after the one before it.
+
+    What goes on as a word or a number would costs 1. Any other character costs the size of
+    its class, and more where the one before is of another class.
+    """
+    this, last = value[at], value[at - 1] if at else ""
+    if this in JOINTS or this.isdigit() and last.isdigit() or (last + this).lower() in PAIRS:
+        return 1.0
+    return log10(CLASSES[_kind(this)]) + (0.0 if last and _kind(last) == _kind(this) else 0.5)
+
+
 @lru_cache(maxsize=1)
 def _tables() -> tuple[dict, set]:
     ranks = {word: log10(k + 2) for k, word in enumerate(COMMON)}
@@ -70,7 +99,7 @@ def guess_cost(value: str) -> float:
 
     walk, same = 0, [0] * (LONGEST_UNIT + 1)
     for start in range(size):
-        span(start, start + 1, 1.0)
+        span(start, start + 1, _character_cost(value, start))
         for stop in range(start + 3, min(start + longest, size) + 1):
             rank = ranks.get(plain[start:stop])
             if rank is not None:

@@ -12,9 +12,7 @@ from __future__ import annotations
 import re
 from math import log
 
-import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,8 +34,6 @@ UNWANTED = (
     "porn replica sex slots spam torrent viagra warez xxx"
 ).split()
 LONGEST_WORD = 24
-#: Weights of words are kept in this many buckets, by hash.
-BUCKETS = 1 << 16
 SMOOTHING = 10.0
 _CAPITALS, _SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
@@ -123,35 +119,32 @@ def path_words(path: Column) -> Column:
     return F.regexp_extract_all(F.regexp_replace(F.lower(path), "[0-9]+", "0"), F.lit("[a-z]+|0"), F.lit(0))
 
 
-def bucket(word: str) -> int:
-    return xxhash.xxh64_intdigest(word) % BUCKETS
-
-
-@F.arrow_udf(T.ArrayType(T.IntegerType()))
-def _buckets(words: pa.Array) -> pa.Array:
-    return pa.array([[bucket(w) for w in own] for own in words.to_pylist()], pa.list_(pa.int32()))
-
-
-def train(pages: DataFrame, hosts: DataFrame) -> np.ndarray:
-    """Word weights of naive Bayes, as log odds that a url is unwanted.
+def train(pages: DataFrame, hosts: DataFrame) -> DataFrame:
+    """Stored ``word, weight`` of naive Bayes, as log odds that a url with the word is unwanted.
 
     ``pages`` has ``host, path``; ``hosts`` the split ``words`` of each host. A word's share in
     either kind is smoothed with its share in both, so a word that both use alike weighs
-    nothing, and neither does an unseen one. There are at most ``BUCKETS`` weights, whatever
-    the number of words.
+    nothing. Every word has a weight of its own.
     """
     unwanted = F.arrays_overlap("words", F.lit(UNWANTED)).cast("int")
     marked = hosts.select("host", "words", unwanted.alias("unwanted"))
     in_paths = pages.select("host", F.explode(path_words(F.col("path"))).alias("word")).distinct().join(marked.select("host", "unwanted"), "host")
     words = marked.select("host", F.explode(F.array_distinct("words")).alias("word"), "unwanted").unionByName(in_paths)
-    seen = words.select(_buckets(F.array("word"))[0].alias("bucket"), "unwanted").groupBy("bucket").agg(
-        F.sum("unwanted").alias("bad"), F.sum(1 - F.col("unwanted")).alias("good")).toArrow()
-    counts = np.stack([seen[name].to_numpy().astype(float) for name in ("bad", "good")])
-    share = counts.sum(0) / max(counts.sum(), 1)
-    bad, good = (counts + SMOOTHING * share) / (counts.sum(1, keepdims=True) + SMOOTHING)
-    weights = np.zeros(BUCKETS)
-    weights[seen["bucket"].to_numpy()] = np.log(bad / good)
-    return weights
+    seen = words.groupBy("word").agg(F.sum("unwanted").alias("bad"), F.sum(1 - F.col("unwanted")).alias("good"))
+    seen = materialize(seen, new_output_dir(hosts.sparkSession, "url_filter"))
+    bad, good = (n or 0 for n in seen.agg(F.sum("bad"), F.sum("good")).first())
+    smooth = (F.col("bad") + F.col("good")) * (SMOOTHING / max(bad + good, 1))
+    weight = F.log((F.col("bad") + smooth) / (bad + SMOOTHING)) - F.log((F.col("good") + smooth) / (good + SMOOTHING))
+    return seen.select("word", weight.alias("weight"))
+
+
+def total_weights(rows: DataFrame, key: str, words: Column, weights: DataFrame) -> DataFrame:
+    """``key, odds``: the summed weights of the different ``words`` of each distinct ``key``; none for keys without words.
+
+    Weights are summed as decimals, so that their order doesn't matter.
+    """
+    each = rows.select(key, F.explode(F.array_distinct(words)).alias("word")).join(weights, "word")
+    return each.groupBy(key).agg(F.sum(F.col("weight").cast("decimal(20,12)")).cast("double").alias("odds"))
 
 
 def judge(pages: DataFrame, url: str = "url", html: str = "html", rules: tuple = RULES) -> DataFrame:
@@ -166,18 +159,22 @@ def judge(pages: DataFrame, url: str = "url", html: str = "html", rules: tuple =
     parts = pages.select(host(url).alias("host"), path(url).alias("path"))
     counts = materialize(word_counts(pages, html), new_output_dir(spark, "url_filter"))
     hosts = split_hosts(parts.select("host").distinct(), counts)
-    shared = spark.sparkContext.broadcast(train(parts, hosts))
-
-    @F.arrow_udf(T.DoubleType())
-    def odds(words: pa.Array) -> pa.Array:
-        return pa.array([float(sum(shared.value[bucket(w)] for w in set(own))) for own in words.to_pylist()], pa.float64())
+    weights = train(parts, hosts)
+
+    # Paths with the same words weigh the same, so each set of words is summed up once.
+    in_path = F.array_join(F.array_sort(F.array_distinct(path_words(F.col("path")))), " ")
+    pairs = materialize(parts.select("host", in_path.alias("in_path")).distinct(), new_output_dir(spark, "url_filter"))
+    of_hosts = total_weights(hosts, "host", F.col("words"), weights).withColumnRenamed("odds", "host_odds")
+    of_paths = total_weights(pairs.select("in_path").where("in_path <> ''").distinct(), "in_path", F.split("in_path", " "), weights)
+    scored = pairs.join(of_hosts, "host", "left").join(of_paths, "in_path", "left").select(
+        F.col("host").alias("_host"), F.col("in_path").alias("_in_path"),
+        (F.coalesce("host_odds", F.lit(0.0)) + F.coalesce("odds", F.lit(0.0))).alias("odds"))
+    scored = materialize(scored, new_output_dir(spark, "url_filter"))
 
-    scored = materialize(hosts.select(F.col("host").alias("_host"), odds("words").alias("_odds")), new_output_dir(spark, "url_filter"))
     kept = [c for c in pages.columns if c not in new or c in (url, html)]
-    rows = pages.select(F.struct(*kept).alias("page"), host(url).alias("host"), path(url).alias("path"))
-    rows = rows.join(scored, F.col("host") == F.col("_host")).select(
-        "page", "host", "path", matching_rule(F.col("host"), F.col("path"), rules).alias("found"),
-        (F.col("_odds") + odds(path_words(F.col("path")))).alias("odds"))
+    rows = pages.select(F.struct(*kept).alias("page"), host(url).alias("host"), path(url).alias("path")).withColumn("in_path", in_path)
+    rows = rows.join(scored, (F.col("host") == F.col("_host")) & (F.col("in_path") == F.col("_in_path"))).select(
+        "page", "host", "path", matching_rule(F.col("host"), F.col("path"), rules).alias("found"), "odds")
     learnt = F.when(F.col("odds") > 0, "block").otherwise("allow")
     return rows.select("page.*", "host", "path", "found.rule", F.coalesce("found.verdict", learnt).alias("verdict"), "odds")
 

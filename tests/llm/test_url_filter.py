@@ -51,3 +51,22 @@ def test_verdicts_and_odd_rows(spark):
     blocked = {r.host for r in got if r.verdict == "block"}
     assert blocked == {*bad, "jackpotonline.net"}
     assert uf.judge(pages.limit(0)).count() == 0
+
+
+def test_each_word_has_its_own_weight(spark):
+    """``jackpot`` and the made-up ``bupenor`` have the same hash modulo 65,536."""
+    rows = [(f"http://{a}{b}.net/bupenor/1",) for a in ("green", "water", "paper", "stone") for b in ("house", "garden", "river")]
+    rows += [(f"http://{w}jackpot.net/page/1",) for w in ("casino", "poker", "slots", "lottery")] + [("http://jackpotonline.net/page/1",)]
+    text = "<p>green water paper stone house garden river jackpot online</p>"
+    pages = spark.createDataFrame([(u, text) for u, in rows], "url string, html string")
+    parts = pages.select(uf.host().alias("host"), uf.path().alias("path"))
+    hosts = uf.split_hosts(parts.select("host").distinct(), uf.word_counts(pages))
+    weights = {r.word: r.weight for r in uf.train(parts, hosts).collect()}
+    assert weights["jackpot"] > 0 > weights["bupenor"]
+    counts = {"jackpot": (4, 1), "bupenor": (0, 12)}
+    words = [(w, "jackpot" in r.host and r.host != "jackpotonline.net") for r in hosts.collect() for w in set(r.words)]
+    words += [(w, "jackpot" in u and "online" not in u) for u, in rows for w in (u.split("/")[3], "0")]
+    bad, good = sum(b for _, b in words), sum(not b for _, b in words)
+    for word, (b, g) in counts.items():
+        smooth = uf.SMOOTHING * (b + g) / (bad + good)
+        assert weights[word] == pytest.approx(log((b + smooth) / (bad + uf.SMOOTHING)) - log((g + smooth) / (good + uf.SMOOTHING)))

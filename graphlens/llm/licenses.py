@@ -3,12 +3,14 @@
 A notice that may differ in ``k`` characters is cut into ``k + 1`` pieces. However the
 edits fall, one piece is intact, so an exact search for the pieces finds every place
 worth a look. There the ``regex`` library matches the whole notice with at most ``k``
-insertions, deletions and substitutions and gives its exact span.
+insertions, deletions and substitutions and gives its exact span. White space and comment
+marks between words count as one space, so a line break inside a notice uses up no edits.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from functools import lru_cache
 
 import numpy as np
@@ -50,6 +52,8 @@ NOTICES = {
 CHARS_PER_EDIT = 12
 
 _WORD = "[^\x00-\x2f\x3a-\x60\x7b-\x7f]"
+#: White space, with the comment marks and further white space after it, unless it is a single space.
+_WIDE = re.compile(r"\s[\s*#/;%!<>|-]+|[^\S ]")
 _GAP = "[\x00-\x2f\x3a-\x60\x7b-\x7f]+"
 SPAN = ("label", "start", "end", "edits", "length")
 _FOUND = pa.struct([
@@ -78,12 +82,22 @@ def find_phrases(text: str) -> list[tuple[str, int]]:
     return [(PHRASES[p], m.start()) for p, found in phrases.items() if p.split()[-1] in text for m in found.finditer(text)]
 
 
+def _originals(text: str, places: list[int]) -> list[int]:
+    """Where characters of ``text`` with its wide gaps as single spaces stand in ``text`` itself."""
+    after, lost = [0], [0]
+    for m in _WIDE.finditer(text):
+        lost.append(lost[-1] + m.end() - m.start() - 1)
+        after.append(m.end() - lost[-1])
+    return [place + lost[bisect_right(after, place) - 1] for place in places]
+
+
 def find_notices(text: str, notices: dict = NOTICES) -> list[tuple]:
     """Spans ``(label, start, end, edits, length)`` of notices in a lower-cased text, by start.
 
     ``length`` is that of the notice. Spans of one notice don't overlap.
     """
-    found = []
+    found, whole = [], text
+    text = _WIDE.sub(" ", whole)
     for label, notice, edits, seeds, pattern in _searches(tuple(notices.items()))[1]:
         spots = []
         for seed, offset in seeds:
@@ -100,6 +114,9 @@ def find_notices(text: str, notices: dict = NOTICES) -> list[tuple]:
             if m:
                 found.append((label, *m.span(), sum(m.fuzzy_counts), len(notice)))
                 end = m.end()
+    if found and text != whole:
+        starts, lasts = _originals(whole, [s[1] for s in found]), _originals(whole, [s[2] - 1 for s in found])
+        found = [(s[0], start, last + 1, *s[3:]) for s, start, last in zip(found, starts, lasts, strict=True)]
     return sorted(found, key=lambda s: (s[1], s[0]))
 
 

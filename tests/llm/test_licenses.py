@@ -52,6 +52,14 @@ def test_edited_notices_are_found():
     assert lc.find_notices("nothing of this kind is granted here") == []
 
 
+def test_notices_across_comment_lines():
+    for notice, label in lc.NOTICES.items():
+        for gap in ("\n", "\r\n * ", "\n    // ", "  *\n *\n *  ", "\n#"):
+            text = "/*  é\n\n * " + notice.replace(" ", gap) + "\n * and more"
+            found = [s for s in lc.find_notices(text) if s[0] == label and s[4] == len(notice)]
+            assert [(text[a:b], edits) for _, a, b, edits, _ in found] == [(notice.replace(" ", gap), 0)]
+
+
 def test_many_places_in_a_long_text():
     places = lc.scan(pa.array(["é mit license " * 50_000]))[0]["places"]
     assert [p["word"] for p in places] == list(range(1, 150_000, 3))

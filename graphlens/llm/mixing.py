@@ -3,17 +3,18 @@
 Every document of a source is due the same expected number of copies. Laid end to end
 in order of size, these shares form a line; with one random offset per source, a
 document is emitted once for each whole number that its share crosses. The mix then
-differs from its target by no more than about the source's largest document, and a rerun
-emits the same copies.
+differs from its target by no more than about the source's largest document. Of
+``OFFSETS`` random offsets, each source takes the one that comes nearest, which matters
+where few long documents hold most words. A rerun emits the same copies.
 
 The order is global: rows are range-partitioned and sorted once, numbered within
 their partition, and the partitions' row counts are summed up, so a source that holds
-most rows is spread over many tasks.
+most rows is spread over many tasks. Only sizes and keys are sorted, never texts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from graphlens.session import materialize, new_output_dir
@@ -22,6 +23,7 @@ from graphlens.sources.tables import read_table
 WEIGHTS = (5, 2, 1)
 SHARE = 1.5
 MOST_COPIES = 2
+OFFSETS = 16
 
 
 def _stored(df: DataFrame) -> DataFrame:
@@ -78,14 +80,22 @@ def with_copies(docs: DataFrame, source: str, size: str, key: str, seed: int = 0
     shuffled = F.xxhash64(key, F.lit(seed))
     ranked = number_rows(rows, F.col(source).asc_nulls_last(), F.col(size), shuffled, name="_place")
     sources = ranked.groupBy(F.col(source).alias("source")).agg(F.sum(size).alias("source_size"), F.min("_place").alias("_first"))
-    sources = _stored(sources)
-    planned = source_targets(sources, **targets).withColumnRenamed("source", "_source")
     due = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    offset = F.pmod(F.xxhash64("_source", F.lit(seed), F.lit("offset")), F.lit(1_000_000)) / 1_000_000
-    line = lambda place: F.floor(offset + due * place)
-    place = F.col("_place") - F.col("_first")
+    planned = source_targets(_stored(sources), **targets).select(
+        F.col("source").alias("_source"), F.col("source_size").alias("_size"), F.col("target").alias("_target"), "_first", due.alias("_due")
+    )
     joined = ranked.join(planned, ranked[source].eqNullSafe(planned["_source"]))
-    return joined.select(*rows.columns, (line(place + 1) - line(place)).alias(copies), "source_size", "target")
+    place = F.col("_place") - F.col("_first")
+
+    def crossed(offset: Column) -> Column:
+        return F.floor(offset + F.col("_due") * (place + 1)) - F.floor(offset + F.col("_due") * place)
+
+    offsets = [F.pmod(F.xxhash64("_source", F.lit(seed), F.lit(k)), F.lit(1_000_000)) / 1_000_000 for k in range(OFFSETS)]
+    missed = [F.struct(F.abs(F.sum(F.col(size) * crossed(offset)) - F.first("_target")), F.first(offset).alias("offset")) for offset in offsets]
+    nearest = _stored(joined.groupBy("_source").agg(F.least(*missed)["offset"].alias("_offset")))
+    nearest = nearest.withColumnRenamed("_source", "_name")
+    chosen = joined.join(nearest, joined["_source"].eqNullSafe(nearest["_name"]))
+    return chosen.select(*rows.columns, crossed(F.col("_offset")).alias(copies), F.col("_size").alias("source_size"), F.col("_target").alias("target"))
 
 
 def word_count(text: str = "text") -> F.Column:
@@ -95,9 +105,13 @@ def word_count(text: str = "text") -> F.Column:
 
 def mix(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source", **options) -> DataFrame:
     """The mixed corpus: each row of ``docs`` as often as the mix takes it; columns are unchanged."""
-    sized = docs.withColumn("_size", word_count(text))
-    taken = with_copies(sized, source, "_size", doc_id, copies="_copies", **options).where("_copies > 0")
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).select(*docs.columns)
+    rows = _stored(docs.select(
+        F.struct(*docs.columns).alias("row"), F.col(doc_id).alias("key"), F.col(source).alias("source"),
+        word_count(text).alias("size"), F.monotonically_increasing_id().alias("at"),
+    ))
+    taken = with_copies(rows.drop("row"), "source", "size", "key", **options).where("copies > 0").select("at", "copies")
+    copied = rows.select("at", "row").join(taken.hint("shuffle_hash"), "at")
+    return copied.select("row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("row.*")
 
 
 def mix_report(spark: SparkSession, data_dir: str) -> DataFrame:

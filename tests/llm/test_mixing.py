@@ -58,6 +58,20 @@ def test_mixed_rows(docs):
     assert mx.mix(docs.limit(0)).count() == 0
 
 
+def test_other_columns_stay(docs):
+    named = docs.selectExpr("*", "doc_id AS source_size", "doc_id AS weight", "doc_id AS copies", "doc_id AS size").where("doc_id > 8")
+    mixed = mx.mix(named)
+    assert mixed.columns == named.columns and mixed.count() > 0
+    assert mixed.where("target <> 'x' OR source_size <> doc_id OR weight <> doc_id OR copies <> doc_id OR size <> doc_id").count() == 0
+
+
+def test_few_long_documents_come_near_their_target(spark):
+    sizes = [400, 300, 250, 200, 30, 20, 10, 9, 8, 7, 5, 3, 1]
+    rows = spark.createDataFrame([(k, "a", n) for k, n in enumerate(sizes)] + [(99, "b", 5000)], "doc_id long, source string, size long")
+    own = [r for r in mx.with_copies(rows, "source", "size", "doc_id", weights=(1, 4)).collect() if r.source == "a"]
+    assert abs(sum(r.copies * r["size"] for r in own) - own[0].target) < 100
+
+
 def test_word_count(spark):
     rows = spark.createDataFrame([("a b\t\nc",), (None,), ("",), ("   x",)], "text string")
     assert [r[0] for r in rows.select(mx.word_count()).collect()] == [3, 0, 0, 2]

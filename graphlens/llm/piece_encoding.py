@@ -21,7 +21,9 @@ from functools import lru_cache
 from itertools import takewhile
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,8 +71,8 @@ class PieceEncoder:
             self.automaton.add_word(piece, (k, len(piece)))
         self.automaton.make_automaton()
         self.fitting: dict[tuple[int, int], bool] = {}
-        self.remembered: dict[str, tuple[int, ...]] = {}
-        self.earlier: dict[str, tuple[int, ...]] = {}
+        self.remembered: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
         if len(self.byte_ids) != 256 or self.encode(PROBE).tolist() != library.encode(PROBE):
             raise ValueError("the model normalises texts, lacks byte fallback or isn't of the BPE type")
 
@@ -114,7 +116,18 @@ class PieceEncoder:
         pair = [self.pieces[k] for k in (before, piece) if k >= 0]
         return self.merge("".join(pair)) == pair
 
-    def _segment(self, word: str) -> tuple[int, ...]:
+    def _known(self, word: str) -> bytes:
+        """The packed ids of a segment, remembered if it is short."""
+        known = self.remembered.get(word)
+        if known is None:
+            known = self.earlier.get(word) or array("i", self._segment(word)).tobytes()
+            if len(word) <= REMEMBERED_CHARS:
+                if len(self.remembered) >= REMEMBERED:
+                    self.earlier, self.remembered = self.remembered, {}
+                self.remembered[word] = known
+        return known
+
+    def _segment(self, word: str) -> tuple[int, ...] | list[int]:
         """Ids of a run of spaces, signs and letters, or of one unknown character."""
         if len(word) == 1 and word not in self.ids:
             return tuple(self.byte_ids[b] for b in word.encode())
@@ -135,7 +148,7 @@ class PieceEncoder:
             ids.append(last[end])
             end -= length[end]
         ids.reverse()
-        return tuple(self._join_spaces(ids) if self.runs else ids)
+        return self._join_spaces(ids) if self.runs else ids
 
     def _join_spaces(self, ids: list[int]) -> list[int]:
         space = self.ids[SPACE]
@@ -149,23 +162,10 @@ class PieceEncoder:
                 sizes[-2:] = [sizes[-2] + sizes[-1]]
         return [self.runs.get(size, space) for size in sizes] + ids[count:]
 
-    def encode(self, text: str) -> array:
+    def encode(self, text: str) -> np.ndarray:
         """The ids of a whole text; an empty text has none."""
-        ids = array("i")
-        if not text:
-            return ids
-        remembered = self.remembered
-        for word in self.segments(SPACE + text.replace(" ", SPACE)):
-            known = remembered.get(word)
-            if known is None:
-                known = self.earlier.get(word) or self._segment(word)
-                if len(word) <= REMEMBERED_CHARS:
-                    if len(remembered) >= REMEMBERED:
-                        self.earlier, self.remembered = remembered, {}
-                        remembered = self.remembered
-                    remembered[word] = known
-            ids.extend(known)
-        return ids
+        words = self.segments(SPACE + text.replace(" ", SPACE)) if text else []
+        return np.frombuffer(b"".join([own or self._known(word) for word, own in zip(words, map(self.remembered.get, words))]), np.int32)
 
     def decode(self, ids: list[int]) -> str:
         """The text of ``ids``; each byte that is no part of a character becomes U+FFFD."""
@@ -191,11 +191,10 @@ def encoder(model: bytes) -> Callable[[str | Column], Column]:
 
     @F.arrow_udf(T.ArrayType(T.IntegerType()))
     def encode(texts: pa.Array) -> pa.Array:
-        own, ids, ends = piece_encoder(model), array("i"), array("i", [0])
-        for text in texts:
-            ids.extend(own.encode(text.as_py() or ""))
-            ends.append(len(ids))
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()), mask=texts.is_null())
+        own = piece_encoder(model)
+        ids = [own.encode(text.as_py() or "") for text in texts]
+        ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*ids, ends[:0]])), mask=texts.is_null())
 
     return encode
 
@@ -205,8 +204,10 @@ def decoder(model: bytes) -> Callable[[str | Column], Column]:
 
     @F.arrow_udf(T.StringType())
     def decode(ids: pa.Array) -> pa.Array:
-        own = piece_encoder(model)
-        return pa.array([own.decode(row.as_py()) if row.is_valid else None for row in ids], pa.string())
+        own, known = piece_encoder(model), ids.is_valid().to_pylist()
+        ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(ids), 0).to_pylist()])
+        flat = ids.flatten().to_numpy()
+        return pa.array([own.decode(flat[a:b].tolist()) if valid else None for valid, a, b in zip(known, ends, ends[1:])], pa.string())
 
     return decode
 

@@ -119,15 +119,68 @@ def exclude_linked_pairs(pairs: DataFrame, linked: DataFrame,
     return pairs.join(linked.select(*on).distinct(), list(on), "left_anti")
 
 
-def candidate_pairs(nodes: DataFrame, edges: DataFrame, diseases: DataFrame | None = None) -> DataFrame:
-    """Distinct ``(disease_id, compound_id)`` repurposing candidates at id level."""
-    pairs = (
+def matching_pairs(nodes: DataFrame, edges: DataFrame, diseases: DataFrame | None = None) -> DataFrame:
+    """Distinct ``(disease_id, compound_id)`` with a path, whether or not the compound treats the disease."""
+    return (
         disease_routes(nodes, edges, diseases)
         .join(compound_genes(nodes, edges), ["gene", "wanted"])
         .select("disease_id", "compound_id")
         .distinct()
     )
-    return exclude_linked_pairs(pairs, treats(edges))
+
+
+def candidate_pairs(nodes: DataFrame, edges: DataFrame, diseases: DataFrame | None = None) -> DataFrame:
+    """Distinct ``(disease_id, compound_id)`` repurposing candidates at id level."""
+    return exclude_linked_pairs(matching_pairs(nodes, edges, diseases), treats(edges))
+
+
+def rule_recall(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Per treated disease, how many treating compounds the path rule finds and how many chance would.
+
+    ``expected`` is the number of treatments among as many compounds picked at random.
+    """
+    known = (
+        treats(edges)
+        .join(_kind_ids(nodes, "Disease", "disease_id"), "disease_id", "left_semi")
+        .join(_kind_ids(nodes, "Compound", "compound_id"), "compound_id", "left_semi")
+    )
+    diseases = known.select(F.col("disease_id").alias("id")).distinct()
+    both = matching_pairs(nodes, edges, diseases).withColumn("matches", F.lit(True)).join(
+        known.withColumn("treats", F.lit(True)), ["disease_id", "compound_id"], "full"
+    )
+    compounds = ids_of_kind(nodes, "Compound").count()
+    counts = both.groupBy("disease_id").agg(
+        F.count("treats").alias("treating"), F.count("matches").alias("matched"), F.count_if(F.col("treats") & F.col("matches")).alias("recovered")
+    )
+    return counts.withColumn("expected", F.col("treating") * F.col("matched") / F.lit(compounds))
+
+
+def candidate_changes(nodes: DataFrame, dated_edges: DataFrame) -> DataFrame:
+    """``batch_id, disease_id, compound_id, change`` of every candidate gained or lost by a batch.
+
+    ``dated_edges`` are distinct edges with ``first_batch`` (0: there before any batch). A path
+    exists from the latest first batch of its edges, a pair has a path from the earliest of
+    its paths, and stops being a candidate with its ``CtD`` edge; so no state is rebuilt per batch.
+    """
+    dated = dated_edges.where(F.col("metaedge").isin(list(PATTERN_CODES)) & F.col("target").isNotNull())
+    of = lambda codes, source, target: dated.where(F.col("metaedge").isin(list(codes))).select(
+        F.col("source").alias(source), F.col("target").alias(target), "metaedge", F.col("first_batch").alias(f"from_{source}")
+    )
+    typed = lambda df, column, kind: df.join(_kind_ids(nodes, kind, column), column, "left_semi")
+    located = typed(typed(of(["DlA"], "disease_id", "anatomy").drop("metaedge"), "disease_id", "Disease"), "anatomy", "Anatomy")
+    calls_for = F.create_map(*(F.lit(code) for item in OPPOSITE_REGULATION.items() for code in item))
+    regulated = typed(of(OPPOSITE_REGULATION, "anatomy", "gene").withColumn("metaedge", calls_for[F.col("metaedge")]), "gene", "Gene")
+    routes = located.join(regulated, "anatomy").groupBy("disease_id", "gene", "metaedge").agg(
+        F.min(F.greatest("from_disease_id", "from_anatomy")).alias("from_route")
+    )
+    acting = typed(of(OPPOSITE_REGULATION.values(), "compound_id", "gene"), "compound_id", "Compound")
+    pairs = routes.join(acting, ["gene", "metaedge"]).groupBy("disease_id", "compound_id").agg(
+        F.min(F.greatest("from_route", "from_compound_id")).alias("gained")
+    )
+    treated = of(["CtD"], "compound_id", "disease_id").select("compound_id", "disease_id", F.col("from_compound_id").alias("lost"))
+    spans = pairs.join(treated, ["disease_id", "compound_id"], "left").where("lost IS NULL OR gained < lost")
+    changes = F.array(F.struct(F.col("gained").alias("batch_id"), F.lit("gained").alias("change")), F.struct(F.col("lost").alias("batch_id"), F.lit("lost").alias("change")))
+    return spans.select("disease_id", "compound_id", F.inline(changes)).where("batch_id > 0").select("batch_id", "disease_id", "compound_id", "change")
 
 
 def candidate_support(nodes: DataFrame, edges: DataFrame, diseases: DataFrame | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ from graphlens import session
 from graphlens.model import PROFILE_CODES, PROFILE_INCOMING
 from graphlens.operators import merge, nodes as node_ops
 from graphlens.operators.hubs import hub_ids
+from graphlens.operators.paths import PATTERN_CODES, candidate_changes
 from graphlens.plans import sql_parts as sql
 from graphlens.operators.profiles import empty_array, merge_entries, profile_entries
 from graphlens.plans.profiles import disease_profiles
@@ -87,14 +88,8 @@ def _batched_entries(updates: DataFrame, names: DataFrame) -> DataFrame:
     )
 
 
-def profile_snapshots_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each profile's arrays after every batch that changed it.
-
-    A name enters a profile at the first batch carrying it, unless the profile already
-    held it. A profile changes in exactly the batches where some name first enters,
-    and its state then is the base entries plus every entry that entered up to that
-    batch; so only changed (profile, batch) pairs are ever expanded.
-    """
+def _base_and_added(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Entries of the built profiles (batch 0), and those that a batch adds first: ``disease, metaedge, name, batch``."""
     nodes = read_nodes(spark, data_dir, with_position=True)
     names = node_ops.node_names(node_ops.latest_nodes(nodes))
     diseases = node_ops.ids_of_kind(nodes, "Disease").select(F.col("id").alias("disease"))
@@ -107,17 +102,48 @@ def profile_snapshots_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.min("batch_id").alias("batch"))
         .join(base.select("disease", "metaedge", "name"), ["disease", "metaedge", "name"], "left_anti")
     )
-    changes = added.select("disease", F.col("batch").alias("batch_id")).distinct()
-    entries = base.unionByName(added)
-    state = changes.join(entries, "disease").where(F.col("batch") <= F.col("batch_id"))
+    return base, added
+
+
+def _profile_arrays(entries: DataFrame, *keys) -> DataFrame:
+    """One row per key with the sorted distinct names of each profile array."""
     arrays = [
         F.array_sort(F.collect_set(F.when(F.col("metaedge") == c, F.col("name")))).alias(c) for c in PROFILE_CODES
     ]
-    return state.groupBy("batch_id", F.col("disease").alias("id")).agg(*arrays).select(
+    return entries.groupBy(*keys).agg(*arrays).select(
         "batch_id", "id", *[F.coalesce(F.col(c), empty_array()).alias(c) for c in PROFILE_CODES]
     )
 
 
+def profile_snapshots_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each profile's arrays after every batch that changed it.
+
+    A name enters a profile at the first batch carrying it, unless the profile already
+    held it. A profile changes in exactly the batches where some name first enters,
+    and its state then is the base entries plus every entry that entered up to that
+    batch; so only changed (profile, batch) pairs are ever expanded.
+    """
+    base, added = _base_and_added(spark, data_dir)
+    changes = added.select("disease", F.col("batch").alias("batch_id")).distinct()
+    entries = base.unionByName(added)
+    state = changes.join(entries, "disease").where(F.col("batch") <= F.col("batch_id"))
+    return _profile_arrays(state, "batch_id", F.col("disease").alias("id"))
+
+
+def profile_diff_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The names that each batch adds to each profile's arrays, one row per changed profile."""
+    _, added = _base_and_added(spark, data_dir)
+    return _profile_arrays(added, F.col("batch").alias("batch_id"), F.col("disease").alias("id"))
+
+
+def candidate_changes_by_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Repurposing candidates that each batch of new edges brings or ends."""
+    out_dir = out_dir or session.new_output_dir(spark, "candidate_changes")
+    dated = merge.current_edges(read_edges(spark, data_dir), read_edge_updates(spark, data_dir))
+    dated = session.materialize(dated.where(F.col("metaedge").isin(list(PATTERN_CODES))), f"{out_dir}/dated_edges")
+    return candidate_changes(read_nodes(spark, data_dir), dated)
+
+
 def edge_growth_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """New and cumulative distinct edges per batch and edge type.
 
@@ -255,3 +281,23 @@ compared AS (
   FROM states WINDOW w AS (PARTITION BY id ORDER BY batch_id))
 SELECT batch_id, id, CtD, CpD, DaG, DlA FROM compared
 WHERE batch_id > 0 AND (CtD <> p1 OR CpD <> p2 OR DaG <> p3 OR DlA <> p4)"""
+
+
+PROFILE_DIFF_SQL = f"""
+WITH {sql.NODE_ROWS},
+all_edges AS (
+  SELECT source, metaedge, target, 0 AS b FROM kg_edges
+  UNION ALL SELECT source, metaedge, target, batch_id FROM edge_updates),
+named AS (
+  SELECT o.disease, o.metaedge, coalesce(l.name, '') AS name, min(o.b) AS batch_id FROM (
+    SELECT CASE WHEN metaedge IN {sql.PROFILE_IN} THEN target ELSE source END AS disease, metaedge,
+           CASE WHEN metaedge IN {sql.PROFILE_IN} THEN source ELSE target END AS neighbour, b
+    FROM all_edges WHERE metaedge IN {sql.PROFILE_ALL} AND target IS NOT NULL) o
+  JOIN latest l ON l.id = o.neighbour WHERE o.disease IN (SELECT id FROM kg_nodes WHERE kind = 'Disease')
+  GROUP BY ALL)
+SELECT batch_id, disease AS id,
+  coalesce(list_sort(list(name) FILTER (WHERE metaedge = 'CtD')), []::VARCHAR[]) AS CtD,
+  coalesce(list_sort(list(name) FILTER (WHERE metaedge = 'CpD')), []::VARCHAR[]) AS CpD,
+  coalesce(list_sort(list(name) FILTER (WHERE metaedge = 'DaG')), []::VARCHAR[]) AS DaG,
+  coalesce(list_sort(list(name) FILTER (WHERE metaedge = 'DlA')), []::VARCHAR[]) AS DlA
+FROM named WHERE batch_id > 0 GROUP BY batch_id, disease"""

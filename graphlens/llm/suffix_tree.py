@@ -7,10 +7,17 @@ are smoothed with those of the shorter contexts. Scoring always uses the longest
 context that ends at the present place.
 
 Texts are read as lower-cased words with single spaces and one end mark. Spark counts
-byte sequences and words over the whole training corpus; both tables grow with it. Only
-contexts that make up at least ``LEAST_SHARE`` of all places are sent to the tasks, so
-there are at most ``1 / LEAST_SHARE`` of each length. For scoring, the contexts become an
-automaton that reads many stretches of text side by side.
+byte sequences and words over the whole training corpus; both tables grow with it. The
+tree has two kinds of contexts:
+
+* Short ones of up to ``DEPTH`` bytes, which may span words. Those that make up at least
+  ``LEAST_SHARE`` of all places become an automaton that every task holds.
+* Long ones that reach back to the start of the present word, however long and rare it
+  is. Along a word their chances multiply to the word's share of all words, so the word
+  counts stand for them. Counts of rare words are looked up by a join, so this part is
+  never cut and grows with the corpus.
+
+A word's chance mixes what both kinds say; a word never seen is spelled by the first.
 
 Beside the model's score stands a baseline from single word counts.
 """
@@ -40,6 +47,8 @@ SMOOTHING = 2.0
 FREQUENT = 1 / 50_000
 
 END, SPACE = 10, 32
+#: Weight of the contexts that reach back to a word's start, against those of up to ``DEPTH`` bytes.
+WHOLE_WORDS = 0.1
 LANES = 4096
 #: Contexts whose distributions are worked out at once.
 ROWS = 8192
@@ -210,8 +219,11 @@ def build(levels: list, least_gain: float = LEAST_GAIN) -> Automaton:
     return Automaton(symbols, move, np.log10(chances, out=chances))
 
 
-def score(texts: pa.Array, model: Automaton) -> tuple[np.ndarray, tx.Words]:
-    """Log10 probability of each text, and the texts' words."""
+def spell(texts: pa.Array, model: Automaton) -> tuple[np.ndarray, np.ndarray, tx.Words]:
+    """Log10 chance of each word with the space or end mark after it, where each text begins in these, and the words.
+
+    A text without words has one entry, for its end mark.
+    """
     data, begins, words = stream(texts)
     codes = model.symbols[data]
     lanes = min(LANES, max(1, len(codes) // 64))
@@ -225,34 +237,75 @@ def score(texts: pa.Array, model: Automaton) -> tuple[np.ndarray, tx.Words]:
         if k >= DEPTH:
             costs[k - DEPTH] = cost[at]
         state = move[at].astype(np.int64)
-    each = costs.T.ravel()[: len(codes)] * _scored(begins)
-    return np.add.reduceat(each, begins[:-1], dtype=np.float64) if len(begins) > 1 else np.zeros(0), words
+    scored = _scored(begins)
+    each = costs.T.ravel()[: len(codes)] * scored
+    stops = np.flatnonzero(scored & ((data == SPACE) | (data == END)))
+    firsts = np.append(0, np.cumsum(np.maximum(np.diff(words.bounds), 1)))
+    return np.add.reduceat(each, np.append(0, stops[:-1] + 1), dtype=np.float64) if len(stops) else np.zeros(0), firsts, words
+
+
+def score(texts: pa.Array, model: Automaton) -> tuple[np.ndarray, tx.Words]:
+    """Log10 probability of each text by the contexts of up to ``DEPTH`` bytes, and the texts' words."""
+    spelled, firsts, words = spell(texts, model)
+    return np.add.reduceat(spelled, firsts[:-1]) if len(spelled) else spelled, words
+
+
+class Lexicon(NamedTuple):
+    """Frequent words by hash with their counts, and the number of words and texts in the corpus."""
+
+    keys: np.ndarray
+    counts: np.ndarray
+    words: int
+    texts: int
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """The count of each word, 0 for those that aren't frequent."""
+        if not len(self.keys):
+            return np.zeros(len(hashes), np.int64)
+        at = np.minimum(np.searchsorted(self.keys, hashes), len(self.keys) - 1)
+        return np.where(self.keys[at] == hashes, self.counts[at], 0)
 
 
 _PARTS = pa.struct([
-    ("score", pa.float64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("logs", pa.float64()), ("rare", pa.list_(pa.int64())),
+    ("score", pa.float64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("logs", pa.float64()),
+    ("rare", pa.list_(pa.struct([("key", pa.int64()), ("spelled", pa.float32())]))),
 ])
 
 
+def _parts(texts: pa.Array, model: Automaton, lexicon: Lexicon) -> pa.Array:
+    """Scores and counts of each text, with every word that isn't frequent taken as unseen and listed in ``rare``."""
+    spelled, firsts, words = spell(texts, model)
+    count = np.diff(words.bounds)
+    scores = np.zeros(len(spelled))
+    real = np.repeat(count > 0, np.maximum(count, 1))
+    scores[~real] = spelled[~real]
+    if lexicon.words:
+        after = np.full(len(spelled), np.log10(max(lexicon.words - lexicon.texts, 1) / lexicon.words))
+        after[firsts[1:] - 1] = np.log10(min(lexicon.texts, lexicon.words) / lexicon.words)
+    else:
+        after = np.zeros(len(spelled))
+    own, seen = (spelled - after)[real], lexicon.find(words.hashes)
+    often = seen > 0
+    scores[real] = spelled[real] + np.log10(1 - WHOLE_WORDS)
+    odds = np.log(WHOLE_WORDS / (1 - WHOLE_WORDS) * seen[often] / max(lexicon.words, 1)) - own[often] * np.log(10)
+    scores[np.flatnonzero(real)[often]] += np.logaddexp(0, odds) / np.log(10)
+    within = lambda values: np.diff(np.append(0, np.cumsum(values))[words.bounds])
+    listed = pa.StructArray.from_arrays(
+        [pa.array(words.hashes[~often].view(np.int64)), pa.array(own[~often].astype(np.float32))], ["key", "spelled"])
+    return pa.StructArray.from_arrays([
+        pa.array(np.add.reduceat(scores, firsts[:-1]) if len(scores) else scores), pa.array(count + 1), pa.array(within(often)),
+        pa.array(within(np.where(often, np.log10(seen + 1.0), 0.0))),
+        pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(~often))[words.bounds], pa.int32()), listed),
+    ], fields=list(_PARTS))
+
+
 def _scorer(shared):
     from pyspark.sql.pandas.types import from_arrow_type
 
     @F.arrow_udf(from_arrow_type(_PARTS))
     def parts(texts: pa.Array) -> pa.Array:
-        tree, keys, logs = shared.value
-        out = []
-        for piece in tx.pieces(texts):
-            scores, words = score(piece, tree.automaton)
-            at = np.minimum(np.searchsorted(keys, words.hashes), max(len(keys) - 1, 0))
-            often = keys[at] == words.hashes if len(keys) else np.zeros(len(words.hashes), bool)
-            known = np.append(0, np.cumsum(often))
-            total = np.append(0.0, np.cumsum(np.where(often, logs[at], 0.0) if len(keys) else np.zeros(len(often))))
-            rare = np.append(0, np.cumsum(~often))[words.bounds]
-            within = lambda sums: sums[words.bounds[1:]] - sums[words.bounds[:-1]]
-            out.append(pa.StructArray.from_arrays([
-                pa.array(scores), pa.array(np.diff(words.bounds) + 1), pa.array(within(known)), pa.array(within(total)),
-                pa.ListArray.from_arrays(pa.array(rare, pa.int32()), pa.array(words.hashes[~often].view(np.int64))),
-            ], fields=list(_PARTS)))
+        tree, lexicon = shared.value
+        out = [_parts(piece, tree.automaton, lexicon) for piece in tx.pieces(texts)]
         return pa.concat_arrays(out) if out else pa.array([], _PARTS)
 
     return parts
@@ -261,7 +314,8 @@ def _scorer(shared):
 def score_texts(docs: DataFrame, counts: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id, n_tokens, n_known, train_tokens, base_score, score`` of every whole text.
 
-    ``counts`` comes from :func:`count_corpus`. Null and empty texts consist of the end mark.
+    ``counts`` comes from :func:`count_corpus`. Null and empty texts consist of the end mark;
+    repeated rows are scored each, and a text of any length is read whole.
     The baseline gives each token (words and the end mark) its smoothed share of the training
     tokens. Frequent words are looked up in the tasks, all others by a join on their hash.
     """
@@ -269,25 +323,30 @@ def score_texts(docs: DataFrame, counts: DataFrame, doc_id: str = "doc_id", text
     words = counts.where("kind = 1")
     texts = counts.where("kind = 2").agg(F.sum("n")).first()[0] or 0
     sums = words.agg(F.sum("n").alias("n"), F.count("n").alias("distinct")).first()
-    total, distinct = (sums["n"] or 0) + texts, sums["distinct"] + (texts > 0)
+    running = sums["n"] or 0
+    total, distinct = running + texts, sums["distinct"] + (texts > 0)
     often = words.where(F.col("n") >= max(1.0, FREQUENT * total)).select("key", "n").toArrow()
     keys, seen = often["key"].to_numpy().view(np.uint64), often["n"].to_numpy()
     order = np.argsort(keys)
-    shared = spark.sparkContext.broadcast((learn(counts), keys[order], np.log10(seen[order] + 1.0)))
+    shared = spark.sparkContext.broadcast((learn(counts), Lexicon(keys[order], seen[order], running, texts)))
 
     rows = docs.select(F.col(doc_id).alias("doc_id"), _scorer(shared)(F.col(text)).alias("part"))
     rows = rows.select(F.monotonically_increasing_id().alias("row"), "doc_id", "part.*")
     rows = materialize(rows, new_output_dir(spark, "suffix_tree"))
+    odds = F.log10(F.col("n") * (WHOLE_WORDS / (1 - WHOLE_WORDS) / max(running, 1))) - F.col("spelled")
     rare = (
-        rows.select("row", F.explode("rare").alias("key"))
+        rows.select("row", F.explode("rare").alias("word")).select("row", "word.*")
         .join(words.where(F.col("n") < max(1.0, FREQUENT * total)).select("key", "n"), "key")
-        .groupBy("row").agg(F.count("n").alias("known"), F.sum(F.log10(F.col("n") + 1)).alias("log"))
+        .groupBy("row").agg(
+            F.count("n").alias("known"), F.sum(F.log10(F.col("n") + 1)).alias("log"),
+            F.sum(F.when(odds > 15, odds).otherwise(F.log10(1 + F.pow(F.lit(10.0), odds)))).alias("gain"))
     )
     share = float(np.log10(total + distinct + 1))
     return rows.drop("rare").join(rare, "row", "left").select(
         "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("known", F.lit(0)) + int(texts > 0)).alias("n_known"),
         F.lit(total).cast("bigint").alias("train_tokens"),
-        (F.col("logs") + F.coalesce("log", F.lit(0.0)) + float(np.log10(texts + 1.0)) - F.col("n_tokens") * share).alias("base_score"), "score",
+        (F.col("logs") + F.coalesce("log", F.lit(0.0)) + float(np.log10(texts + 1.0)) - F.col("n_tokens") * share).alias("base_score"),
+        (F.col("score") + F.coalesce("gain", F.lit(0.0))).alias("score"),
     )
 
 

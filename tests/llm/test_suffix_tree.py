@@ -2,8 +2,8 @@
 
 import os
 import random
-from collections import Counter
-from math import log10
+from collections import Counter, defaultdict
+from math import log, log10
 
 import numpy as np
 import pyarrow as pa
@@ -73,6 +73,63 @@ def test_automaton_uses_the_longest_context(spark, corpus):
     assert np.allclose((10.0 ** model.cost.astype(float))[:, 1:].sum(1), 1, atol=0.2)
 
 
+def plain_model(texts, least_share):
+    """Chances of the next byte by context, from plain counts; a context that isn't kept is left out."""
+    tally = defaultdict(Counter)
+    for text in texts:
+        row = b"\n" * st.DEPTH + b" ".join(lower(text)) + b"\n"
+        for k in range(st.DEPTH, len(row)):
+            for depth in range(st.DEPTH + 1):
+                tally[row[k - depth : k]][row[k]] += 1
+    places, chances = sum(tally[b""].values()), {}
+    for context in sorted(tally, key=len):
+        seen = tally[context]
+        if sum(seen.values()) < least_share * places:
+            continue
+        above = chances[context[1:]] if context else [1 / 256] * 256
+        size = sum(seen.values()) + st.SMOOTHING * len(seen)
+        own = [(seen[b] + st.SMOOTHING * len(seen) * above[b]) / size for b in range(256)]
+        gain = sum(n * log(own[b] / above[b]) for b, n in seen.items())
+        chances[context] = own if not context or gain >= st.LEAST_GAIN * len(seen) else above
+    return chances
+
+
+def test_scores_against_a_plain_tree_and_plain_word_shares(spark, corpus, monkeypatch):
+    """Every word mixes its spelling by the longest kept contexts with its share of all words; frequent and rare alike."""
+    texts, docs = corpus
+    train = [t for k, t in enumerate(texts) if k % 3]
+    chances = plain_model(train, st.LEAST_SHARE)
+    shares = Counter(w for t in train for w in lower(t))
+    words = sum(shares.values())
+
+    def plain(text):
+        row, total, start = b"\n" * st.DEPTH + b" ".join(lower(text)) + b"\n", 0.0, st.DEPTH
+        spelled = 0.0
+        for k in range(st.DEPTH, len(row)):
+            depth = next(d for d in range(st.DEPTH, -1, -1) if row[k - d : k] in chances)
+            spelled += log10(chances[row[k - depth : k]][row[k]])
+            if row[k] in b" \n":
+                last = (len(train) if row[k] == 10 else words - len(train)) / words
+                whole = shares[row[start:k]] / words * last
+                total += log10((1 - st.WHOLE_WORDS) * 10**spelled + st.WHOLE_WORDS * whole) if k > start else spelled
+                start, spelled = k + 1, 0.0
+        return total
+
+    for frequent in (st.FREQUENT, 1 / 300, 1.0):
+        monkeypatch.setattr(st, "FREQUENT", frequent)
+        got = {r.doc_id: r.score for r in st.score_texts(docs, st.count_corpus(docs.where("doc_id % 3 > 0"))).collect()}
+        for k, text in enumerate(texts):
+            assert got[k] == pytest.approx(plain(text), rel=1e-4), (frequent, text)
+
+
+def test_long_and_repeated_texts(spark, corpus):
+    _, docs = corpus
+    long = "the cat " * 200_000 + "x" * 100_000
+    rows = spark.createDataFrame([(1, long), (1, long), (None, "the cat")], "doc_id long, text string")
+    scores = [r.score for r in st.score_texts(rows, st.count_corpus(docs)).collect()]
+    assert len(scores) == 3 and scores[0] == scores[1] < scores[2] < 0
+
+
 def test_nothing_to_learn_from(spark, corpus):
     _, docs = corpus
     rows = st.score_texts(docs.limit(3), st.count_corpus(docs.limit(0))).collect()

@@ -4,16 +4,20 @@ Patterns find assigned passwords and tokens, access key ids and long hex strings
 values that stand where a credential would (``DB_PASS=...``, ``Authorization: Bearer ...``)
 are judged by how many guesses they take: dynamic programming finds the cheapest way to
 split a value into known words, dates, repeats, keyboard walks and brute-force spans.
-Placeholders such as ``changeme123`` are cheap and pass; random strings are reported.
+Words are ranked by how often the corpus itself uses them. Placeholders such as
+``changeme123`` and ordinary words are cheap and pass; random strings are reported.
 """
 
 from __future__ import annotations
 
 import re
-from functools import lru_cache
+from collections.abc import Iterable
+from functools import cache
 from math import log10
+from typing import NamedTuple
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,9 +49,19 @@ COMMON = (
     "demo sample placeholder your here none null true false insert value enter string name email company local host"
 ).split()
 KEYBOARD = ("`1234567890-=", "qwertyuiop[]\\", "asdfghjkl;'", "zxcvbnm,./", "abcdefghijklmnopqrstuvwxyz", "0123456789")
+#: How many of the corpus's words are ranked, which bounds what every task is sent.
+RANKED_WORDS = 50_000
+#: Words of running text: between spaces or before punctuation, and not right after a colon or an equals sign.
+RUNNING_WORD = r"(?<!\S)(?<![:=]\s)\p{L}{4,}(?![^\s.,;:!?)])"
+#: Links, mail addresses and file paths, whose parts are judged one by one.
+ADDRESS = re.compile(r"(?a)[A-Za-z][A-Za-z0-9+.-]*://|[\w.+-]+@[\w-]+\.[\w.-]+$|(?:~|\.{1,2})?/[\w.-]+(?:/[\w.-]*)+$")
+ADDRESS_PART = re.compile(r"[^/?&=@:]+")
 DATE = re.compile(r"(?:19|20)\d\d(?:([-/._]?)(?:0[1-9]|1[0-2])\1(?:0[1-9]|[12]\d|3[01]))?|(?:0[1-9]|[12]\d|3[01])([-/._]?)(?:0[1-9]|1[0-2])\2(?:19|20)\d\d")
-#: Longest unit of a repeat.
-LONGEST_UNIT = 8
+#: Guesses, as powers of ten, for years and days by their length, for a walk, and for how often a unit repeats.
+DATE_COSTS = {4: 2.0, 8: 4.5, 10: 4.5}
+WALK_COST, REPEAT_COST = 2.2, 0.5
+#: Longest unit of a repeat; one more character alone would cost ``LEAST_GUESSES``.
+LONGEST_UNIT = 9
 LOOKS = str.maketrans("4301$5@7", "aeolssat")
 
 
@@ -80,51 +94,81 @@ def _character_cost(value: str, at: int) -> float:
     return log10(CLASSES[_kind(this)]) + (0.0 if last and _kind(last) == _kind(this) else 0.5)
 
 
-@lru_cache(maxsize=1)
-def _tables() -> tuple[dict, set]:
-    ranks = {word: log10(k + 2) for k, word in enumerate(COMMON)}
-    steps = {pair for row in KEYBOARD for line in (row, row[::-1]) for pair in zip(line, line[1:], strict=False)}
-    return ranks, steps
+class Ranks(NamedTuple):
+    """Guesses for each known word, as a power of ten, and the length of the longest one."""
 
+    costs: dict[str, float]
+    longest: int
 
-def guess_cost(value: str) -> float:
+
+def rank(words: Iterable[str] = ()) -> Ranks:
+    """Guesses by rank: words common in passwords first, then ``words``, most frequent first."""
+    costs: dict[str, float] = {}
+    for word in (*COMMON, *words):
+        costs.setdefault(word, log10(len(costs) + 2))
+    return Ranks(costs, max(map(len, costs)))
+
+
+def corpus_ranks(docs: DataFrame, text: str = "text", most: int = RANKED_WORDS) -> Ranks:
+    """Ranks of the ``most`` words that running text uses most often, counted over all whole texts."""
+    found = docs.select(F.explode(F.regexp_extract_all(F.col(text), F.lit(RUNNING_WORD), F.lit(0))).alias("word"))
+    counts = found.groupBy(F.lower("word").alias("word")).agg(F.count("*").alias("n"))
+    return rank(r.word for r in counts.orderBy(F.desc("n"), "word").limit(most).collect())
+
+
+@cache
+def _basic() -> Ranks:
+    return rank()
+
+
+@cache
+def _steps() -> set:
+    return {pair for row in KEYBOARD for line in (row, row[::-1]) for pair in zip(line, line[1:], strict=False)}
+
+
+def value_cost(value: str, ranks: Ranks | None = None) -> float:
+    """Guesses for a value as a power of ten: for a link, mail address or path those of its dearest part."""
+    if ADDRESS.match(value):
+        return max((guess_cost(part, ranks) for part in ADDRESS_PART.findall(value)), default=0.0)
+    return guess_cost(value, ranks)
+
+
+def guess_cost(value: str, ranks: Ranks | None = None) -> float:
     """Guesses needed for ``value``, as a power of ten, over its cheapest segmentation."""
-    ranks, steps = _tables()
-    low = value.lower()
-    plain, longest, size = low.translate(LOOKS), max(map(len, ranks)), len(value)
-    cost = [0.0] + [float("inf")] * size
-
-    def span(start: int, stop: int, guesses: float) -> None:
-        cost[stop] = min(cost[stop], cost[start] + guesses)
-
-    walk, same = 0, [0] * (LONGEST_UNIT + 1)
-    for start in range(size):
-        span(start, start + 1, _character_cost(value, start))
-        for stop in range(start + 3, min(start + longest, size) + 1):
-            rank = ranks.get(plain[start:stop])
-            if rank is not None:
-                own = value[start:stop]
-                span(start, stop, rank + (0 if own == low[start:stop] else 0.5) + (0 if low[start:stop] == plain[start:stop] else 0.5))
-        if date := DATE.match(value, start):
-            span(start, date.end(), 2.0 if date.end() - start == 4 else 4.5)
-        for unit in range(1, LONGEST_UNIT + 1):
-            if same[unit] < start + unit:
-                same[unit] = start + unit
-                while same[unit] < size and value[same[unit]] == value[same[unit] - unit]:
-                    same[unit] += 1
-            times = (same[unit] - start) // unit
-            if times >= 2 and times * unit >= 3:
-                span(start, start + times * unit, unit + log10(times))
-        if walk <= start:
-            walk = start + 1
-            while walk < size and (low[walk - 1], low[walk]) in steps:
-                walk += 1
-        if walk - start >= 3:
-            span(start, walk, 1.5 + log10(walk - start))
+    known, longest = ranks or _basic()
+    steps, low = _steps(), value.lower()
+    if len(low) != len(value):
+        low = value
+    plain, size, never = low.translate(LOOKS), len(value), float("inf")
+    cost = [0.0] + [never] * size
+    #: Least cost before a repeat of each unit length, or before a walk, that reaches up to each place.
+    repeats, walks = {unit: [never] * (size + 1) for unit in range(1, LONGEST_UNIT + 1)}, [never] * (size + 1)
+    same, walk = [0] * (LONGEST_UNIT + 1), 0
+    for stop in range(1, size + 1):
+        best = cost[stop - 1] + _character_cost(value, stop - 1)
+        for start in range(max(stop - longest, 0), stop - 2):
+            guesses = known.get(plain[start:stop])
+            if guesses is not None:
+                own = low[start:stop]
+                best = min(best, cost[start] + guesses + 0.5 * (value[start:stop] != own) + 0.5 * (plain[start:stop] != own))
+        for length, guesses in DATE_COSTS.items():
+            if stop >= length and value[stop - 1].isdigit() and DATE.fullmatch(value, stop - length, stop):
+                best = min(best, cost[stop - length] + guesses)
+        for unit, before in repeats.items():
+            same[unit] = same[unit] + 1 if stop > unit and value[stop - 1] == value[stop - 1 - unit] else 0
+            shortest = max(2 * unit, 3)
+            if same[unit] >= shortest - unit:
+                before[stop] = min(cost[stop - shortest], before[stop - unit])
+                best = min(best, before[stop] + unit + REPEAT_COST)
+        walk = walk + 1 if stop > 1 and (low[stop - 2], low[stop - 1]) in steps else 0
+        if walk >= 2:
+            walks[stop] = min(cost[stop - 3], walks[stop - 1])
+            best = min(best, walks[stop] + WALK_COST)
+        cost[stop] = best
     return cost[size]
 
 
-def find_secrets(text: str | None, least_guesses: float = LEAST_GUESSES) -> list[tuple]:
+def find_secrets(text: str | None, least_guesses: float = LEAST_GUESSES, ranks: Ranks | None = None) -> list[tuple]:
     """Spans ``(kind, start, end, value_start)`` of a whole text, by start and then kind.
 
     Within a kind spans don't overlap. A ``guess`` span is only the value, and never one that
@@ -144,7 +188,7 @@ def find_secrets(text: str | None, least_guesses: float = LEAST_GUESSES) -> list
         while passed < len(known) and known[passed][0] <= start:
             reach = max(reach, known[passed][1])
             passed += 1
-        if reach < end and guess_cost(m[1]) >= least_guesses:
+        if reach < end and value_cost(m[1], ranks) >= least_guesses:
             found.append(("guess", start, end, start))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
@@ -152,14 +196,17 @@ def find_secrets(text: str | None, least_guesses: float = LEAST_GUESSES) -> list
 _SPAN = T.StructType([T.StructField("kind", T.StringType()), *(T.StructField(n, T.LongType()) for n in ("start", "end", "value_start"))])
 
 
-def secret_spans(text: str = "text", least_guesses: float = LEAST_GUESSES) -> F.Column:
-    """All spans of a text column, as ``kind, start, end, value_start`` in code points; none for null texts."""
+def secret_spans(text: str = "text", least_guesses: float = LEAST_GUESSES, ranks: Broadcast | None = None) -> F.Column:
+    """All spans of a text column, as ``kind, start, end, value_start`` in code points; none for null texts.
+
+    ``ranks`` are those of :func:`corpus_ranks`, broadcast; without them only the common passwords are known words.
+    """
 
     @F.arrow_udf(T.ArrayType(_SPAN))
     def spans(texts: pa.Array) -> pa.Array:
         kind = pa.list_(pa.struct([("kind", pa.string()), *((n, pa.int64()) for n in ("start", "end", "value_start"))]))
         names = ("kind", "start", "end", "value_start")
-        return pa.array([[dict(zip(names, s, strict=True)) for s in find_secrets(t.as_py(), least_guesses)] for t in texts], kind)
+        return pa.array([[dict(zip(names, s, strict=True)) for s in find_secrets(t.as_py(), least_guesses, ranks.value if ranks else None)] for t in texts], kind)
 
     return spans(text)
 
@@ -168,15 +215,17 @@ def redact(docs: DataFrame, text: str = "text", mark: str = "[secret]", least_gu
            length: str | None = None) -> DataFrame:
     """``docs`` with every secret's value replaced by ``mark``; all rows, other columns and null texts stay.
 
-    Where ``length`` names a column, it is set to the new text's length in code points.
+    Known words are those of ``docs`` itself. Where ``length`` names a column, it is set to the
+    new text's length in code points.
     """
+    ranks = docs.sparkSession.sparkContext.broadcast(corpus_ranks(docs, text))
 
     @F.arrow_udf(T.StringType())
     def clean(texts: pa.Array) -> pa.Array:
         out = []
         for scalar in texts:
             whole, parts, done = scalar.as_py(), [], 0
-            for _, _, end, start in find_secrets(whole, least_guesses):
+            for _, _, end, start in find_secrets(whole, least_guesses, ranks.value):
                 if start >= done:
                     parts += [whole[done:start], mark]
                 done = max(done, end)
@@ -189,7 +238,9 @@ def redact(docs: DataFrame, text: str = "text", mark: str = "[secret]", least_gu
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets of every document: counts by pattern, a digest of pattern spans, and all spans."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", secret_spans().alias("found"))
+    docs = read_table(spark, data_dir, "documents")
+    ranks = spark.sparkContext.broadcast(corpus_ranks(docs))
+    docs = docs.select("doc_id", secret_spans(ranks=ranks).alias("found"))
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     of = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("bigint")
     return docs.select(

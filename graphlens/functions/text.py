@@ -17,6 +17,11 @@ def strip_one_cr(line: Column) -> Column:
     return F.regexp_replace(line, r"\r\z", "")
 
 
+def trim_white_space(text: Column) -> Column:
+    """Remove Unicode white space from both ends."""
+    return F.regexp_replace(text, r"\A\p{IsWhite_Space}+|\p{IsWhite_Space}+\z", "")
+
+
 def tab_fields(line: Column) -> Column:
     """Split on tab characters only, keeping empty fields (``a\\t\\tb`` has 3)."""
     return F.split(line, "\t", -1)

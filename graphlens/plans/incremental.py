@@ -11,7 +11,7 @@ from graphlens.operators import merge, nodes as node_ops
 from graphlens.operators.hubs import hub_ids
 from graphlens.operators.paths import PATTERN_CODES, candidate_changes
 from graphlens.plans import sql_parts as sql
-from graphlens.operators.profiles import empty_array, merge_entries, profile_entries
+from graphlens.operators.profiles import build_profiles, empty_array, merge_entries, profile_entries
 from graphlens.plans.profiles import disease_profiles
 from graphlens.plans.property_graph import relationships
 from graphlens.sources.sinks import restored
@@ -72,6 +72,25 @@ def merge_profiles(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return session.materialize(merge_entries(profiles, entries).sortWithinPartitions("id"), f"{out_dir}/profiles")
 
 
+def refresh_profiles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Profiles of all current diseases under current names, and how each differs from the profile before the changes.
+
+    ``change`` is ``created``, ``changed`` or ``unchanged``. The new profiles are stored in
+    ``<out_dir>/profiles``, edges whose neighbour is no current node in ``<out_dir>/quarantine``.
+    """
+    out_dir = out_dir or session.new_output_dir(spark, "refreshed_profiles")
+    nodes = node_current_names(spark, data_dir, f"{out_dir}/nodes").withColumn("name", F.coalesce("name", F.lit("")))
+    edges = current_edges(spark, data_dir, f"{out_dir}/edges")
+    rows, quarantine = build_profiles(
+        nodes.where("kind = 'Disease'").select("id", "name"), edges, nodes.select("id", "name"), hubs=hub_ids(edges, codes=PROFILE_CODES))
+    quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    before, _ = disease_profiles(read_nodes(spark, data_dir, with_position=True), read_edges(spark, data_dir))
+    content = F.struct("name", *PROFILE_CODES)
+    compared = rows.join(before.select("id", content.alias("before")), "id", "left")
+    change = F.when(F.col("before").isNull(), "created").when(F.col("before") == content, "unchanged").otherwise("changed")
+    return session.materialize(compared.select("id", "name", *PROFILE_CODES, change.alias("change")), f"{out_dir}/profiles")
+
+
 def _batched_entries(updates: DataFrame, names: DataFrame) -> DataFrame:
     """``disease, metaedge, name, batch_id`` for every named profile edge change."""
     inbound = F.col("metaedge").isin(list(PROFILE_INCOMING))
@@ -301,3 +320,19 @@ SELECT batch_id, disease AS id,
   coalesce(list_sort(list(name) FILTER (WHERE metaedge = 'DaG')), []::VARCHAR[]) AS DaG,
   coalesce(list_sort(list(name) FILTER (WHERE metaedge = 'DlA')), []::VARCHAR[]) AS DlA
 FROM named WHERE batch_id > 0 GROUP BY batch_id, disease"""
+
+REFRESHED_PROFILES_SQL = f"""
+WITH profile_edges AS (SELECT * FROM kg_edges), {sql.PROFILES},
+{_CURRENT_NODES.replace(sql.NODE_ROWS + ",", "", 1)}, {_CURRENT_EDGES},
+neighbours AS (
+  SELECT target AS disease, metaedge, source AS id FROM current_edges WHERE metaedge IN ('CtD', 'CpD')
+  UNION ALL SELECT source, metaedge, target FROM current_edges WHERE metaedge IN ('DaG', 'DlA')),
+current_names AS (
+  SELECT b.disease, b.metaedge, coalesce(n.name, '') AS name FROM neighbours b JOIN current_nodes n ON n.id = b.id),
+refreshed AS (
+  SELECT d.id, coalesce(d.name, '') AS name,
+    {", ".join(f"coalesce(list_sort(list(DISTINCT c.name) FILTER (WHERE c.metaedge = '{code}')), []::VARCHAR[]) AS {code}" for code in PROFILE_CODES)}
+  FROM current_nodes d LEFT JOIN current_names c ON c.disease = d.id WHERE d.kind = 'Disease' GROUP BY d.id, d.name)
+SELECT r.*, CASE WHEN p.id IS NULL THEN 'created'
+  WHEN (r.name, r.CtD, r.CpD, r.DaG, r.DlA) = (p.name, p.CtD, p.CpD, p.DaG, p.DlA) THEN 'unchanged' ELSE 'changed' END AS change
+FROM refreshed r LEFT JOIN profiles p ON p.id = r.id"""

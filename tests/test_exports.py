@@ -64,3 +64,13 @@ def test_popular_diseases_salted(spark, odd, out_dir):
             spark.conf.unset("spark.graphlens.hub.rows")
         else:
             spark.conf.set("spark.graphlens.hub.rows", previous)
+
+
+def test_shared_answers_are_written_once(spark, odd, out_dir):
+    answers = requests.request_answers(spark, odd, out_dir)
+    lines = [json.loads(line) for path in glob.glob(f"{out_dir}/json/*.json") for line in open(path, encoding="utf-8")]
+    key = lambda row: (row.get("route"), row.get("disease_id"), row.get("status"))
+    written = {key(line): line.get("answer") for line in lines}
+    assert len(written) == len(lines)
+    asked = [json.loads(line) for path in glob.glob(f"{out_dir}/json_requests/*.json") for line in open(path, encoding="utf-8")]
+    assert {r["request_id"]: written[key(r)] for r in asked} == {r.request_id: r.answer for r in answers.collect()}

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from graphlens.operators.hubs import hub_ids, salted_join
+from graphlens.operators.hubs import busy_keys, hot_keys, hub_ids, salted_join
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -19,3 +19,9 @@ def test_salted_join_equals_plain_join(spark, how):
     plain = sorted(map(tuple, big.join(table, "source", how).collect()), key=str)
     salted = sorted(map(tuple, salted_join(big, table, "source", how, hubs).collect()), key=str)
     assert salted == plain
+
+
+def test_keys_with_long_lists_are_busy_sooner(spark):
+    rows = spark.range(25_000).selectExpr("IF(id < 12000, 'often', CAST(id AS STRING)) AS disease_id")
+    assert [r.id for r in busy_keys(rows, "disease_id").collect()] == ["often"]
+    assert hot_keys(rows, "disease_id").count() == 0

@@ -15,7 +15,7 @@ so name fan-out never multiplies the join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from graphlens.model import OPPOSITE_REGULATION
@@ -184,18 +184,25 @@ def candidate_changes(nodes: DataFrame, dated_edges: DataFrame) -> DataFrame:
 
 
 def candidate_support(nodes: DataFrame, edges: DataFrame, diseases: DataFrame | None = None) -> DataFrame:
-    """Per candidate pair, distinct supporting (anatomy, gene) routes, genes and anatomies."""
+    """Per candidate pair, distinct supporting (anatomy, gene) routes, genes and anatomies.
+
+    The paths are shuffled once, by pair. A gene or anatomy is counted where it comes first
+    within its pair, so no path is copied for each of the counts.
+    """
+    pair = ["disease_id", "compound_id"]
     paths = (
         disease_routes(nodes, edges, diseases, keep_anatomy=True)
         .join(compound_genes(nodes, edges), ["gene", "wanted"])
-        .select("disease_id", "compound_id", "anatomy", "gene")
+        .select(*pair, "anatomy", "gene")
+        .repartition(*pair)
         .distinct()
     )
-    paths = exclude_linked_pairs(paths, treats(edges))
-    return paths.groupBy("disease_id", "compound_id").agg(
+    first = lambda column, other: F.row_number().over(Window.partitionBy(*pair, column).orderBy(other)) == 1
+    counted = exclude_linked_pairs(paths, treats(edges)).withColumn("new_gene", first("gene", "anatomy"))
+    return counted.withColumn("new_anatomy", first("anatomy", "gene")).groupBy(*pair).agg(
         F.count(F.lit(1)).alias("routes"),
-        F.count_distinct("gene").alias("genes"),
-        F.count_distinct("anatomy").alias("anatomies"),
+        F.count_if("new_gene").alias("genes"),
+        F.count_if("new_anatomy").alias("anatomies"),
     )
 
 

@@ -59,3 +59,7 @@ def test_candidate_hops_share_one_edge_scan(spark, sf001):
     assert sum("kg_edges" in line for line in scans) == 1
     assert sum("kg_nodes" in line for line in scans) == 1
     assert "ReusedExchange" in plan
+
+
+def test_support_counts_do_not_copy_paths(spark, sf001):
+    assert "Expand" not in final_plan_of(candidates.candidate_support_counts(spark, sf001))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from graphlens.operators import metapaths
 from graphlens.plans import link_prediction
 
 # A made-up graph: compound c regulates gene g both ways, and so does the anatomy of disease d.
@@ -29,3 +30,14 @@ def test_pair_features_count_each_route_once_without_shuffling_pairs(graph):
     assert found == {("c", "d"): (1, 1, 0, 0), ("c", "e"): (1, 0, 0, 0), ("b", "d"): (1, 1, 0, 1), ("b", "e"): (1, 0, 1, 0)}
     assert "hashpartitioning(compound_id" in _plan(features)
     assert not [line for line in _plan(features).splitlines() if "hashpartitioning(compound_id" in line and "disease_id" in line]
+
+
+def test_metapaths_are_counted_without_shuffling_pairs(graph):
+    nodes, edges = graph
+    codes = (*metapaths.COMPOUND_CODES, *metapaths.DISEASE_CODES, "AuG", "AdG", "DlA")
+    counts = metapaths.compound_path_counts(metapaths.weighted_edges(edges, nodes, codes))
+    found = {(r.compound_id, r.disease_id, r.metapath): r.paths for r in counts.collect()}
+    direct = {(c, d, f"{code}-DaG"): 1 for c, code in (("c", "CuG"), ("c", "CdG"), ("b", "CuG")) for d in "de"}
+    assert found == direct | {("c", "d", "CuG-AdG-DlA"): 1, ("c", "d", "CdG-AuG-DlA"): 1, ("b", "d", "CuG-AdG-DlA"): 1}
+    assert "hashpartitioning(compound_id" in _plan(counts)
+    assert not [line for line in _plan(counts).splitlines() if "hashpartitioning(compound_id" in line and "disease_id" in line]

@@ -52,10 +52,11 @@ def current_nodes(base: DataFrame, updates: DataFrame) -> DataFrame:
 
 def current_edges(base: DataFrame, updates: DataFrame) -> DataFrame:
     """Distinct non-null-target triples with the first batch bringing each (0 for the base)."""
-    base_rows = links(base).withColumn("batch_id", F.lit(0).cast("bigint"))
-    change_rows = updates.where(F.col("target").isNotNull()).select("source", "metaedge", "target", "batch_id")
+    base_rows = base.select("source", "metaedge", "target", F.lit(0).cast("bigint").alias("batch_id"))
+    change_rows = updates.select("source", "metaedge", "target", "batch_id")
     return (
         base_rows.unionByName(change_rows)
+        .where(F.col("target").isNotNull())
         .groupBy("source", "metaedge", "target")
         .agg(F.min("batch_id").alias("first_batch"))
     )

@@ -1,9 +1,10 @@
-"""SentencePiece BPE encoding by a table of last tokens, and decoding.
+"""SentencePiece BPE encoding by fitting tokens, and decoding.
 
-Merging gives every prefix of a word exactly one last token. An automaton lists the pieces
-that end at each character; the one that also fits the last token before it is stored, and
-the ids are read off backwards. Two tokens fit if merging their joined text gives the same
-two again. The work is linear in the length of a text, however long its words are.
+Merging gives every prefix of a word exactly one last token. A word is read from the left:
+the longest piece that fits the token before it is taken, and taken back for a shorter one
+where nothing fits after it. Two tokens fit if merging their joined text gives the same two
+again; that is seen by undoing their merges, the latest first. A place from which no way
+leads on is tried once, so the work is linear in the length of a text, however long its words are.
 
 Texts and tokens are those of the model's own library, without begin and end ids. Models
 need byte fallback, no normalisation and a space put in front of texts; others are refused.
@@ -13,6 +14,7 @@ The model travels to the tasks as bytes, so only the caller needs its file.
 from __future__ import annotations
 
 import codecs
+import math
 import os
 import re
 from array import array
@@ -66,11 +68,8 @@ class PieceEncoder:
             elif library.is_unknown(k):
                 self.bytes[k] = " ⁇ ".encode()
         self.segments = self._segments()
-        self.automaton = ahocorasick.Automaton()
-        for piece, k in self.ids.items():
-            self.automaton.add_word(piece, (k, len(piece)))
-        self.automaton.make_automaton()
         self.fitting: dict[tuple[int, int], bool] = {}
+        self._undo_merges()
         self.remembered: dict[str, bytes] = {}
         self.earlier: dict[str, bytes] = {}
         if len(self.byte_ids) != 256 or self.encode(PROBE).tolist() != library.encode(PROBE):
@@ -98,7 +97,7 @@ class PieceEncoder:
         if SPACE in letters or any(b == SPACE != a for a, b in joined) or {c for pair in joined for c in pair} - single:
             raise ValueError("pieces hold characters that are no pieces, or spaces after letters")
         letter, other = ("".join(map(re.escape, sorted(chars))) for chars in (letters, single - letters - {SPACE}))
-        return re.compile(f"{SPACE}*[{other}]*[{letter}]+|{SPACE}*[{other}]+|{SPACE}+|.", re.DOTALL).findall
+        return re.compile(f"{SPACE}*+(?:[{letter}]++|[{other}]++[{letter}]*+)|{SPACE}++|.", re.DOTALL).findall
 
     def merge(self, text: str) -> list[str]:
         """Pieces of a short text: the best-scored neighbours are joined first, the leftmost on ties."""
@@ -111,10 +110,44 @@ class PieceEncoder:
             at = joined.index(best)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
 
-    def fits(self, before: int, piece: int) -> bool:
-        """Whether ``piece`` stays a token of its own after the token ``before`` (-1: at the start)."""
-        pair = [self.pieces[k] for k in (before, piece) if k >= 0]
-        return self.merge("".join(pair)) == pair
+    def _undo_merges(self) -> None:
+        """The order in which pieces are made, the two parts of each, and the next shorter piece that begins it."""
+        self.order, self.parts = [0] * len(self.pieces), {}
+        self.tokens = {p: k for p, k in self.ids.items() if len(p) == 1}
+        longer = sorted((p for p in self.ids if len(p) > 1), key=self.score.get, reverse=True)
+        for place, piece in enumerate(longer, 1):
+            self.order[self.ids[piece]] = place
+        for place, piece in enumerate(longer, 1):
+            halves = ((self.tokens.get(piece[:cut]), self.tokens.get(piece[cut:])) for cut in range(1, len(piece)))
+            made = next((pair for pair in halves if None not in pair and self.fits(*pair, place)), None)
+            if made:
+                self.parts[self.ids[piece]], self.tokens[piece] = made, self.ids[piece]
+            elif self.merge(piece) == [piece]:
+                raise ValueError("a piece is made of pieces that are merged after it")
+        self.shorter = {k: next((self.tokens[p[:n]] for n in range(len(p) - 1, 0, -1) if p[:n] in self.tokens), -1) for p, k in self.tokens.items()}
+        beginnings = ahocorasick.Automaton()
+        self.begun: dict[str, int] = {}
+        for piece in sorted(self.tokens, key=len):
+            beginnings.add_word(piece, True)
+            for end in range(1, len(piece) + 1):
+                begun = piece[:end]
+                self.begun[begun] = self.tokens.get(begun, self.begun.get(begun[:-1], -1))
+        self.longest = max(map(len, self.tokens))
+        self.known_length = beginnings.longest_prefix
+
+    def fits(self, before: int, piece: int, until: float = math.inf) -> bool:
+        """Whether ``piece`` stays a token of its own after the token ``before``, up to the merge numbered ``until``."""
+        pieces, ids, order = self.pieces, self.ids, self.order
+        while True:
+            joined = ids.get(pieces[before] + pieces[piece])
+            if joined is not None and order[joined] < until:
+                return False
+            if order[before] > order[piece]:
+                until, before = order[before], self.parts[before][1]
+            elif order[piece]:
+                until, piece = order[piece] + 1, self.parts[piece][0]
+            else:
+                return True
 
     def _known(self, word: str) -> bytes:
         """The packed ids of a segment, remembered if it is short."""
@@ -131,24 +164,33 @@ class PieceEncoder:
         """Ids of a run of spaces, signs and letters, or of one unknown character."""
         if len(word) == 1 and word not in self.ids:
             return tuple(self.byte_ids[b] for b in word.encode())
-        last, length = [-1] * (len(word) + 1), [0] * (len(word) + 1)
-        fitting = self.fitting
-        for end, (piece, size) in self.automaton.iter(word):
-            end += 1
-            if length[end]:
-                continue
-            pair = last[end - size], piece
-            fits = fitting.get(pair)
-            if fits is None:
-                fits = fitting[pair] = self.fits(*pair)
+        size, dead, longest = len(word), set(), self.longest
+        fitting, pieces, shorter = self.fitting, self.pieces, self.shorter
+        ids, last, at, piece = [], -1, 0, self._longest(word)
+        while True:
+            end = at + len(pieces[piece])
+            fits = end not in dead
+            if fits and ids:
+                fits = fitting.get((last, piece))
+                if fits is None:
+                    fits = fitting[last, piece] = self.fits(last, piece)
             if fits:
-                last[end], length[end] = piece, size
-        ids, end = [], len(word)
-        while end:
-            ids.append(last[end])
-            end -= length[end]
-        ids.reverse()
-        return self._join_spaces(ids) if self.runs else ids
+                ids.append(piece)
+                if end == size:
+                    break
+                last, at, piece = piece, end, self._longest(word[end : end + longest])
+                continue
+            piece = shorter[piece]
+            while piece < 0:
+                dead.add(at)
+                taken = ids.pop()
+                at -= len(pieces[taken])
+                last, piece = ids[-1] if ids else -1, shorter[taken]
+        return self._join_spaces(ids) if self.runs and word.startswith(SPACE * 2) else ids
+
+    def _longest(self, rest: str) -> int:
+        """The longest piece that begins ``rest``."""
+        return self.begun[rest[: self.known_length(rest)]]
 
     def _join_spaces(self, ids: list[int]) -> list[int]:
         space = self.ids[SPACE]

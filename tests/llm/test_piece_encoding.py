@@ -48,6 +48,21 @@ def test_fitting_tokens_are_kept_by_merging(own):
     assert [own.pieces[k] for k in ids] == own.merge(word)
 
 
+def test_fitting_pairs_are_those_that_merging_keeps(own):
+    draw = random.Random(3)
+    tokens = sorted(own.ids.values())
+    for pair in [draw.sample(tokens, 2) for _ in range(5000)] + [[k, k] for k in tokens[:2000]]:
+        texts = [own.pieces[k] for k in pair]
+        assert own.fits(*pair) == (own.merge("".join(texts)) == texts), texts
+
+
+def test_new_words_are_encoded_without_merging_their_texts(library, monkeypatch):
+    fresh = pe.PieceEncoder(pe.read_model())
+    monkeypatch.setattr(fresh, "merge", None)
+    text = "unbelievable reenoran mentementing ofreonshed"
+    assert fresh.encode(text).tolist() == library.encode(text)
+
+
 def test_columns(spark):
     model = pe.read_model()
     rows = spark.createDataFrame([(1, "a b", "x"), (1, "a b", "x"), (2, "", None), (None, None, "y")], "id long, text string, ids string")

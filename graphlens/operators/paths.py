@@ -120,19 +120,38 @@ def exclude_linked_pairs(pairs: DataFrame, linked: DataFrame,
     return pairs.join(linked.select(*on).distinct(), list(on), "left_anti")
 
 
+def _listed_diseases(nodes: DataFrame, edges: DataFrame, diseases: DataFrame | None = None) -> tuple[DataFrame, int]:
+    """``compound_id, diseases``: for every gene that a compound regulates, the diseases whose routes call for it.
+
+    Also the number of tasks for taking the lists apart, so that none holds more pairs as the graph grows.
+    """
+    key = ["gene", "wanted"]
+    lists = disease_routes(nodes, edges, diseases).groupBy(*key).agg(F.collect_list("disease_id").alias("diseases"))
+    compounds = compound_genes(nodes, edges)
+    return compounds.join(lists, key).select("compound_id", "diseases"), path_tasks(compounds, lists, key)
+
+
 def matching_pairs(nodes: DataFrame, edges: DataFrame, diseases: DataFrame | None = None) -> DataFrame:
-    """Distinct ``(disease_id, compound_id)`` with a path, whether or not the compound treats the disease."""
-    return (
-        disease_routes(nodes, edges, diseases)
-        .join(compound_genes(nodes, edges), ["gene", "wanted"])
-        .select("disease_id", "compound_id")
-        .distinct()
-    )
+    """Distinct ``(disease_id, compound_id)`` with a path, whether or not the compound treats the disease.
+
+    Disease lists are shuffled to their compound and taken apart only there, so pairs are made
+    distinct where they arise instead of being shuffled one by one.
+    """
+    lists, tasks = _listed_diseases(nodes, edges, diseases)
+    return lists.repartition(tasks, "compound_id").select(F.explode("diseases").alias("disease_id"), "compound_id").distinct()
 
 
 def candidate_pairs(nodes: DataFrame, edges: DataFrame, diseases: DataFrame | None = None) -> DataFrame:
-    """Distinct ``(disease_id, compound_id)`` repurposing candidates at id level."""
-    return exclude_linked_pairs(matching_pairs(nodes, edges, diseases), treats(edges))
+    """Distinct ``(disease_id, compound_id)`` repurposing candidates at id level.
+
+    Known treatments travel to the compound beside the lists of :func:`matching_pairs`, and drop their pairs there.
+    """
+    # Like the other hops' joins, this drops null ids, so all hops still share one scan of the edges.
+    known = treats(edges).where("compound_id IS NOT NULL").select("compound_id", F.array("disease_id").alias("diseases"), F.lit(True).alias("treated"))
+    lists, tasks = _listed_diseases(nodes, edges, diseases)
+    both = lists.withColumn("treated", F.lit(False)).unionByName(known).repartition(tasks, "compound_id")
+    pairs = both.select(F.explode("diseases").alias("disease_id"), "compound_id", "treated").groupBy("disease_id", "compound_id")
+    return pairs.agg(F.max("treated").alias("treated")).where("NOT treated").drop("treated")
 
 
 def path_tasks(starts: DataFrame, lists: DataFrame, key: list[str]) -> int:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from graphlens.operators import metapaths
+from graphlens.operators import metapaths, paths
 from graphlens.plans import link_prediction
 
 # A made-up graph: compound c regulates gene g both ways, and so does the anatomy of disease d.
@@ -41,3 +41,12 @@ def test_metapaths_are_counted_without_shuffling_pairs(graph):
     assert found == direct | {("c", "d", "CuG-AdG-DlA"): 1, ("c", "d", "CdG-AuG-DlA"): 1, ("b", "d", "CuG-AdG-DlA"): 1}
     assert "hashpartitioning(compound_id" in _plan(counts)
     assert not [line for line in _plan(counts).splitlines() if "hashpartitioning(compound_id" in line and "disease_id" in line]
+
+
+def test_candidates_are_made_distinct_without_shuffling_pairs(graph):
+    nodes, edges = graph
+    pairs = paths.candidate_pairs(nodes, edges)
+    assert sorted(map(tuple, pairs.select("disease_id", "compound_id").collect())) == [("d", "c")]
+    assert sorted(map(tuple, paths.matching_pairs(nodes, edges).select("disease_id", "compound_id").collect())) == [("d", "b"), ("d", "c")]
+    assert "hashpartitioning(compound_id" in _plan(pairs)
+    assert not [line for line in _plan(pairs).splitlines() if "hashpartitioning(" in line and "compound_id" in line and "disease_id" in line.split("hashpartitioning(")[1]]
